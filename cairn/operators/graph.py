@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cairn.session import checkpoint_root, fresh_dir
@@ -70,7 +70,8 @@ def _latest_round(work_dir: str) -> int | None:
 
 
 def search(arcs: DataFrame, origins: DataFrame, targets: DataFrame | None = None,
-           budget: float | None = None, rel_tol: float = 1e-9, save_every: int = 5,
+           budget: float | None = None, rel_tol: float = 1e-9, save_every: int = 6,
+           prune_every: int = 3,
            max_rounds: int | None = None, work_dir: str | None = None) -> DataFrame:
     """Best paths from every origin vertex.
 
@@ -115,19 +116,21 @@ def search(arcs: DataFrame, origins: DataFrame, targets: DataFrame | None = None
         if budget is not None:
             stepped = stepped.where(F.col("cost") <= F.lit(float(budget)))
         merged = _best_per_key(state.withColumn("fresh", F.lit(False)).unionByName(stepped), rel_tol)
-        if targets is not None:
+        if targets is not None and rnd % prune_every == 0:
             bounds = _bounds(merged, targets)
             merged = merged.join(bounds, "origin", "left").where(
                 F.col("bound").isNull()
                 | (F.col("cost") <= F.col("bound") + F.abs(F.col("bound")) * F.lit(rel_tol))
             ).drop("bound")
+        progress = Observation()
+        merged = merged.observe(progress, F.count_if(F.col("fresh")).alias("fresh_rows"))
         if rnd % save_every == 0:
             path = os.path.join(work_dir, f"round={rnd}")
             merged.write.mode("overwrite").parquet(path)
             state = spark.read.parquet(path)
         else:
             state = merged.checkpoint(eager=True)
-        if state.where("fresh").limit(1).count() == 0:
+        if progress.get["fresh_rows"] == 0:
             arcs.unpersist()
             return state.drop("fresh")
     raise RuntimeError(f"shortest-path search did not converge within {max_rounds} rounds")

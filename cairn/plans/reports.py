@@ -61,6 +61,11 @@ def _ratio(numerator: Column, denominator: Column) -> Column:
     return numerator.cast("double") / denominator.cast("double")
 
 
+def _mean(col: str) -> Column:
+    """Mean as a double from the exact decimal sum, independent of partitioning."""
+    return F.sum(col).cast("double") / F.count(col).cast("double")
+
+
 def _nations_of_region(wh: Warehouse, region: str) -> DataFrame:
     regions = wh.region.where(F.col("r_name") == region).select(
         F.col("r_regionkey").alias("n_regionkey"))
@@ -79,9 +84,9 @@ def pricing_summary(wh: Warehouse, cutoff: date = date(1998, 9, 2)) -> DataFrame
             F.sum("l_extendedprice").alias("sum_base_price"),
             F.sum(disc_price).alias("sum_disc_price"),
             F.sum(charge).alias("sum_charge"),
-            F.avg(F.col("l_quantity").cast("double")).alias("avg_qty"),
-            F.avg(F.col("l_extendedprice").cast("double")).alias("avg_price"),
-            F.avg(F.col("l_discount").cast("double")).alias("avg_disc"),
+            _mean("l_quantity").alias("avg_qty"),
+            _mean("l_extendedprice").alias("avg_price"),
+            _mean("l_discount").alias("avg_disc"),
             F.count(F.lit(1)).alias("count_order"),
         )
         .orderBy("l_returnflag", "l_linestatus")
