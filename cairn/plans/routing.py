@@ -67,8 +67,13 @@ class TripRoutes:
 
 
 def route_trips(spark: SparkSession, trips: DataFrame, network: NetworkBuild,
-                work_dir: str | None = None) -> TripRoutes:
-    """Snap, search and expand the best path of every trip; writes ``ends`` and ``steps``."""
+                work_dir: str | None = None, with_paths: bool = True) -> TripRoutes:
+    """Snap, search and expand the best path of every trip; writes ``ends`` and ``steps``.
+
+    Both results are written below ``work_dir``; a rerun over the same folder
+    reuses whatever a stopped run had completed (and the search resumes from its
+    last saved round).
+    """
     folder = work_dir or fresh_dir(spark, "routes")
     vertices = network.table(spark, "vertices")
     arcs = arcs_from_edges(network.table(spark, "edges"))
@@ -82,7 +87,7 @@ def route_trips(spark: SparkSession, trips: DataFrame, network: NetworkBuild,
     ).select("request_id", F.col("origin_vertex_id").alias("origin"),
              F.col("dest_vertex_id").alias("target"))
     steps_path = os.path.join(folder, "steps")
-    if not os.path.exists(os.path.join(steps_path, "_SUCCESS")):
+    if with_paths and not os.path.exists(os.path.join(steps_path, "_SUCCESS")):
         best = search(arcs, requests.select("origin"), requests.select("origin", "target"),
                       work_dir=os.path.join(folder, "search"))
         path_steps(best, requests, arcs).write.mode("overwrite").parquet(steps_path)
@@ -92,14 +97,15 @@ def route_trips(spark: SparkSession, trips: DataFrame, network: NetworkBuild,
 _ROUTES: dict[tuple, TripRoutes] = {}
 
 
-def routes_for(spark: SparkSession, folder: str, extent: Extent = DEFAULT_EXTENT) -> TripRoutes:
+def routes_for(spark: SparkSession, folder: str, extent: Extent = DEFAULT_EXTENT,
+               with_paths: bool = True) -> TripRoutes:
     """Routes of the trips in ``folder`` over the network for ``extent``, computed once per session."""
     network = network_for(spark, folder, extent)
     key = (spark.sparkContext.applicationId, os.path.abspath(folder), extent, network.folder)
     routes = _ROUTES.get(key)
-    if routes is None:
-        routes = route_trips(spark, read_table(spark, folder, "trips"), network)
-        _ROUTES[key] = routes
+    work_dir = routes.folder if routes is not None else None
+    routes = route_trips(spark, read_table(spark, folder, "trips"), network, work_dir, with_paths)
+    _ROUTES[key] = routes
     return routes
 
 
@@ -169,7 +175,7 @@ def edge_usage(steps: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def run_trip_endpoint_snap(spark: SparkSession, folder: str) -> DataFrame:
-    return routes_for(spark, folder).table(spark, "ends")
+    return routes_for(spark, folder, with_paths=False).table(spark, "ends")
 
 
 def run_shortest_path_batch(spark: SparkSession, folder: str) -> DataFrame:
