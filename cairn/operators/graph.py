@@ -71,7 +71,7 @@ def _latest_round(work_dir: str) -> int | None:
 
 def search(arcs: DataFrame, origins: DataFrame, targets: DataFrame | None = None,
            budget: float | None = None, rel_tol: float = 1e-9, save_every: int = 6,
-           prune_every: int = 3,
+           prune_every: int = 3, keep_paths: bool = True,
            max_rounds: int | None = None, work_dir: str | None = None) -> DataFrame:
     """Best paths from every origin vertex.
 
@@ -81,6 +81,9 @@ def search(arcs: DataFrame, origins: DataFrame, targets: DataFrame | None = None
     ``(origin, vertex, cost, hops, path)`` where ``path`` is an array of
     ``struct<edge, node>``: the edge id and the vertex where that arc starts.
 
+    Without ``keep_paths`` only costs and arc counts are kept (``path`` stays
+    empty), which is enough when no path has to be reported.
+
     Raises if the search has not converged after ``max_rounds`` rounds (by
     default one more than the number of arc sources, the Bellman-Ford bound).
     """
@@ -110,8 +113,9 @@ def search(arcs: DataFrame, origins: DataFrame, targets: DataFrame | None = None
         stepped = frontier.join(arcs, frontier.vertex == arcs.src).select(
             "origin", F.col("dst").alias("vertex"), (F.col("cost") + F.col("arc_cost")).alias("cost"),
             (F.col("hops") + 1).alias("hops"),
-            F.concat("path", F.array(F.struct(F.col("edge").alias("edge"),
-                                              F.col("vertex").alias("node")))).alias("path"),
+            (F.concat("path", F.array(F.struct(F.col("edge").alias("edge"),
+                                               F.col("vertex").alias("node"))))
+             if keep_paths else F.col("path")).alias("path"),
             F.lit(True).alias("fresh"))
         if budget is not None:
             stepped = stepped.where(F.col("cost") <= F.lit(float(budget)))
@@ -158,3 +162,71 @@ def path_steps(best: DataFrame, requests: DataFrame, arcs: DataFrame) -> DataFra
                         F.col("target").alias("node"), F.lit(-1).cast("long").alias("edge"),
                         F.lit(0.0).alias("cost"), F.col("cost").alias("agg_cost"))
     return steps.select("request_id", "seq", "node", "edge", "cost", "agg_cost").unionByName(last)
+
+
+def _converge(step, state: DataFrame, max_rounds: int, what: str) -> DataFrame:
+    """Apply ``step(state) -> (state, changed_rows_column)`` until nothing changes."""
+    for _ in range(max_rounds):
+        progress = Observation()
+        nxt, changed = step(state)
+        state = nxt.observe(progress, F.count_if(changed).alias("changed")).checkpoint(eager=True)
+        if progress.get["changed"] == 0:
+            return state
+    raise RuntimeError(f"{what} did not converge within {max_rounds} rounds")
+
+
+def strongly_connected(vertices: DataFrame, arcs: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """Strongly connected components by forward-backward colouring.
+
+    Each phase propagates, along the arcs among the remaining vertices, the
+    least vertex id that reaches each vertex (its colour). Every vertex whose
+    colour is its own id is the least vertex of its component; walking arcs
+    backward inside one colour from it collects exactly that component. Found
+    components leave the graph and the next phase colours the rest. Returns
+    ``vertex_id, component`` with the component named by its least vertex id.
+    """
+    spark = vertices.sparkSession
+    checkpoint_root(spark)
+    remaining = vertices.select(F.col("vertex_id").alias("v")).distinct().checkpoint(eager=True)
+    links = arcs.select(F.col("src").alias("u"), F.col("dst").alias("w")).where(
+        F.col("u") != F.col("w")).distinct().checkpoint(eager=True)
+    limit = max_rounds or (remaining.count() + 2)
+    found: list[DataFrame] = []
+    for _ in range(limit):
+        if remaining.limit(1).count() == 0:
+            break
+        live = (links.join(remaining.withColumnRenamed("v", "u"), "u", "left_semi")
+                .join(remaining.withColumnRenamed("v", "w"), "w", "left_semi").checkpoint(eager=True))
+
+        def forward(color: DataFrame):
+            offers = (color.join(live, color.v == live.u).groupBy(F.col("w").alias("v"))
+                      .agg(F.min("c").alias("offer")))
+            nxt = color.join(offers, "v", "left").select(
+                "v", F.least("c", F.coalesce("offer", "c")).alias("c"),
+                (F.col("offer") < F.col("c")).alias("_changed"))
+            return nxt, F.coalesce(F.col("_changed"), F.lit(False))
+
+        color = _converge(forward, remaining.select("v", F.col("v").alias("c")), limit,
+                          "component colouring").select("v", "c")
+        same = (live.join(color.select(F.col("v").alias("u"), F.col("c").alias("cu")), "u")
+                .join(color.select(F.col("v").alias("w"), F.col("c").alias("cw")), "w")
+                .where(F.col("cu") == F.col("cw")).select("u", "w").checkpoint(eager=True))
+
+        def backward(reached: DataFrame):
+            newly = (reached.where("_new").join(same, reached.v == same.w).select(F.col("u").alias("v"))
+                     .distinct().join(reached.select("v"), "v", "left_anti"))
+            nxt = reached.select("v", F.lit(False).alias("_new")).unionByName(
+                newly.select("v", F.lit(True).alias("_new")))
+            return nxt, F.col("_new")
+
+        roots = color.where(F.col("v") == F.col("c")).select("v", F.lit(True).alias("_new"))
+        reached = _converge(backward, roots, limit, "component collection").select("v")
+        done = reached.join(color, "v").checkpoint(eager=True)
+        found.append(done)
+        remaining = remaining.join(done, "v", "left_anti").checkpoint(eager=True)
+    else:
+        raise RuntimeError("component search did not finish")
+    parts = found[0]
+    for f in found[1:]:
+        parts = parts.unionByName(f)
+    return parts.select(F.col("v").alias("vertex_id"), F.col("c").alias("component"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions import geometry as geo
-from cairn.operators.graph import arcs_from_edges, path_steps, search
+from cairn.operators.graph import arcs_from_edges, path_steps, search, strongly_connected
 from cairn.operators.spatial import Extent, snap_to_nearest
 from cairn.plans.network import DEFAULT_EXTENT, NetworkBuild, network_for
 from cairn.session import fresh_dir
@@ -171,6 +171,42 @@ def edge_usage(steps: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def network_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per vertex, its strongly connected component (least member id) and that component's size.
+
+    Small components expose islands and one-way traps that trips cannot leave.
+    """
+    comp = strongly_connected(vertices, arcs_from_edges(edges))
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return comp.join(sizes, "component").select("vertex_id", "component", "component_size")
+
+
+def places_of_category(places: DataFrame, category: str, extent: Extent) -> DataFrame:
+    """Distinct places of one category whose point lies inside the extent (borders included)."""
+    pts = places.where(F.col("categories.primary") == category).dropDuplicates(["id"]).select(
+        F.col("id").alias("place_id"), geo.decode_wkb("geometry")["points"].alias("p"))
+    pts = pts.select("place_id", F.col("p")[0]["x"].alias("x"), F.col("p")[0]["y"].alias("y"))
+    return pts.where(extent.contains_point(F.col("x"), F.col("y")))
+
+
+def isochrones(places: DataFrame, network: NetworkBuild, category: str = "hospital",
+               budget_s: float = 300.0, extent: Extent = DEFAULT_EXTENT) -> DataFrame:
+    """Vertices reachable within ``budget_s`` seconds from each place of a category.
+
+    One budget-pruned search runs per distinct snapped vertex; places sharing a
+    vertex share its search.
+    """
+    spark = places.sparkSession
+    origins = snap_to_nearest(places_of_category(places, category, extent),
+                              network.table(spark, "vertices"), "place_id").where(
+        F.col("vertex_id").isNotNull())
+    reach = search(arcs_from_edges(network.table(spark, "edges")),
+                   origins.select(F.col("vertex_id").alias("origin")),
+                   budget=budget_s, keep_paths=False)
+    return origins.join(reach, origins.vertex_id == reach.origin).select(
+        "place_id", F.col("vertex").alias("vertex_id"), F.col("cost").alias("seconds"))
+
+
 # Jobs over a folder of lake tables: (spark, folder) -> DataFrame.
 
 
@@ -207,3 +243,12 @@ def run_edge_usage_counts(spark: SparkSession, folder: str) -> DataFrame:
 def run_places_snap_to_network(spark: SparkSession, folder: str) -> DataFrame:
     network = network_for(spark, folder)
     return snap_places(read_table(spark, folder, "places"), network.table(spark, "vertices"))
+
+
+def run_network_components(spark: SparkSession, folder: str) -> DataFrame:
+    network = network_for(spark, folder)
+    return network_components(network.table(spark, "vertices"), network.table(spark, "edges"))
+
+
+def run_isochrone_reach(spark: SparkSession, folder: str) -> DataFrame:
+    return isochrones(read_table(spark, folder, "places"), network_for(spark, folder))

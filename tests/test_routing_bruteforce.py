@@ -111,3 +111,55 @@ def test_snapping_equals_brute_force(spark, routed, tiny_folder):
         else:
             best = min(verts, key=lambda v: (math.hypot(v[1] - t["dest_lon"], v[2] - t["dest_lat"]), v[0]))
             assert e["dest_vertex_id"] == best[0]
+
+
+def _reach(adj, start):
+    seen, todo = {start}, [start]
+    while todo:
+        u = todo.pop()
+        for v, _ in adj[u]:
+            if v not in seen:
+                seen.add(v)
+                todo.append(v)
+    return seen
+
+
+def test_components_equal_mutual_reachability(spark, routed):
+    build, _ = routed
+    verts = [r["vertex_id"] for r in build.table(spark, "vertices").collect()]
+    arcs = arcs_from_edges(build.table(spark, "edges")).collect()
+    adj = defaultdict(list)
+    for a in arcs:
+        adj[a["src"]].append((a["dst"], a["cost"]))
+    reach = {v: _reach(adj, v) for v in verts}
+    got = {r["vertex_id"]: r for r in routing.network_components(
+        build.table(spark, "vertices"), build.table(spark, "edges")).collect()}
+    assert set(got) == set(verts)
+    for v in verts:
+        members = [u for u in verts if u in reach[v] and v in reach[u]]
+        assert got[v]["component"] == min(members)
+        assert got[v]["component_size"] == len(members)
+
+
+def test_isochrones_equal_dijkstra(spark, routed, tiny_folder):
+    build, _ = routed
+    places = spark.read.parquet(f"{tiny_folder}/places.parquet")
+    category = "museum"
+    got = routing.isochrones(places, build, category, budget_s=300.0).collect()
+    arcs = arcs_from_edges(build.table(spark, "edges")).collect()
+    adj = defaultdict(list)
+    for a in arcs:
+        adj[a["src"]].append((a["dst"], a["cost"]))
+    snapped = {r["place_id"]: r["vertex_id"] for r in routing.snap_places(
+        places.where(f"categories.primary = '{category}'"), build.table(spark, "vertices")).collect()}
+    inside = {r["place_id"] for r in routing.places_of_category(
+        places, category, network.DEFAULT_EXTENT).collect()}
+    expected = {}
+    for pid in inside:
+        for v, d in _dijkstra(adj, snapped[pid]).items():
+            if d <= 300.0:
+                expected[(pid, v)] = d
+    assert {(r["place_id"], r["vertex_id"]) for r in got} == set(expected)
+    for r in got:
+        assert math.isclose(r["seconds"], expected[(r["place_id"], r["vertex_id"])], rel_tol=1e-9)
+    assert got
