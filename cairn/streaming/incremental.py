@@ -91,3 +91,45 @@ def latest_table(spark: SparkSession, table_root: str) -> DataFrame | None:
 def drain(query: StreamingQuery) -> None:
     """Wait for an available-now query to process everything, re-raising its failure."""
     _drain(query)
+
+
+def routed_results(spark: SparkSession, output_root: str, skip_epoch: int | None = None) -> DataFrame | None:
+    """All completed batch results below ``output_root`` (optionally without one epoch)."""
+    root = os.path.join(output_root, "results")
+    if not os.path.isdir(root):
+        return None
+    done = [os.path.join(root, n) for n in sorted(os.listdir(root))
+            if n.startswith("epoch=") and os.path.exists(os.path.join(root, n, "_SUCCESS"))
+            and (skip_epoch is None or n != f"epoch={skip_epoch:012d}")]
+    return spark.read.parquet(*done) if done else None
+
+
+def trip_routing_stream(spark: SparkSession, source: str, schema, checkpoint: str,
+                        output_root: str, network, files_per_batch: int = 1) -> StreamingQuery:
+    """Routes trip requests as their files arrive; travel times land in ``output_root/results``.
+
+    Each batch drops requests already routed by an earlier batch (a retried
+    request yields one row, whenever it arrives), routes the rest over the
+    network and writes them to its own epoch folder. The search state of a
+    batch lives in a folder named by its epoch, so a replayed batch reuses or
+    rewrites exactly the same rows.
+    """
+    from cairn.plans.routing import route_trips, travel_times
+
+    trips = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+             .parquet(source))
+
+    def route(batch: DataFrame, epoch: int) -> None:
+        earlier = routed_results(spark, output_root, skip_epoch=epoch)
+        fresh = batch.dropDuplicates(["request_id"])
+        if earlier is not None:
+            fresh = fresh.join(earlier.select("request_id"), "request_id", "left_anti")
+        work = os.path.join(output_root, "work", f"epoch={epoch:012d}")
+        routes = route_trips(spark, fresh, network, work_dir=work)
+        times = travel_times(routes.table(spark, "ends"), routes.table(spark, "steps"),
+                             network.table(spark, "edges"))
+        times.write.mode("overwrite").parquet(
+            os.path.join(output_root, "results", f"epoch={epoch:012d}"))
+
+    return (trips.writeStream.option("checkpointLocation", checkpoint).foreachBatch(route)
+            .trigger(availableNow=True).start())
