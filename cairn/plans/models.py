@@ -44,8 +44,16 @@ def speed_rows(segments: DataFrame) -> DataFrame:
     return latest.select("id", "class", label.alias("kmph"))
 
 
+MEDIAN_ACCURACY = 100000
+
+
+def _median(col: str):
+    """Median from a mergeable quantile sketch, so no class is buffered whole in one task."""
+    return F.percentile_approx(col, 0.5, MEDIAN_ACCURACY)
+
+
 def _class_medians(train: DataFrame) -> DataFrame:
-    return train.groupBy("class").agg(F.percentile("kmph", 0.5).alias("median"))
+    return train.groupBy("class").agg(_median("kmph").alias("median"))
 
 
 def _predict_medians(rows: DataFrame, medians: DataFrame, overall: float | None) -> DataFrame:
@@ -66,7 +74,7 @@ def impute_speeds(segments: DataFrame) -> Fitted:
     labelled = rows.where(F.col("kmph").isNotNull())
     train, test = labelled.randomSplit([0.8, 0.2], seed=SEED)
     medians = _class_medians(train)
-    overall = train.agg(F.percentile("kmph", 0.5)).first()[0]
+    overall = train.agg(_median("kmph")).first()[0]
     scored = _predict_medians(test, medians, overall)
     mae = scored.agg(F.avg(F.abs(F.col("predicted_kmph") - F.col("kmph")))).first()[0]
     predictions = _predict_medians(rows.where(F.col("kmph").isNull()), medians, overall).select(
