@@ -66,13 +66,22 @@ class TripRoutes:
         return spark.read.parquet(os.path.join(self.folder, name))
 
 
+def vertex_tiles(vertices: DataFrame, size: float) -> DataFrame:
+    """``vertex, tile``: each vertex's square grid tile of ``size`` degrees."""
+    return vertices.select(
+        F.col("vertex_id").alias("vertex"),
+        F.xxhash64(F.floor(F.col("x") / F.lit(size)), F.floor(F.col("y") / F.lit(size))).alias("tile"))
+
+
 def route_trips(spark: SparkSession, trips: DataFrame, network: NetworkBuild,
-                work_dir: str | None = None, with_paths: bool = True) -> TripRoutes:
+                work_dir: str | None = None, with_paths: bool = True,
+                tile_size: float | None = None) -> TripRoutes:
     """Snap, search and expand the best path of every trip; writes ``ends`` and ``steps``.
 
     Both results are written below ``work_dir``; a rerun over the same folder
     reuses whatever a stopped run had completed (and the search resumes from its
-    last saved round).
+    last saved round). ``tile_size`` (degrees) switches the search to tile-local
+    relaxation, which needs fewer rounds on large networks.
     """
     folder = work_dir or fresh_dir(spark, "routes")
     vertices = network.table(spark, "vertices")
@@ -88,8 +97,9 @@ def route_trips(spark: SparkSession, trips: DataFrame, network: NetworkBuild,
              F.col("dest_vertex_id").alias("target"))
     steps_path = os.path.join(folder, "steps")
     if with_paths and not os.path.exists(os.path.join(steps_path, "_SUCCESS")):
+        tiles = None if tile_size is None else vertex_tiles(vertices, tile_size)
         best = search(arcs, requests.select("origin"), requests.select("origin", "target"),
-                      work_dir=os.path.join(folder, "search"))
+                      work_dir=os.path.join(folder, "search"), tiles=tiles)
         path_steps(best, requests, arcs).write.mode("overwrite").parquet(steps_path)
     return TripRoutes(network, folder)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import os
 import math
 from collections import defaultdict
 
@@ -163,3 +164,13 @@ def test_isochrones_equal_dijkstra(spark, routed, tiny_folder):
     for r in got:
         assert math.isclose(r["seconds"], expected[(r["place_id"], r["vertex_id"])], rel_tol=1e-9)
     assert got
+
+
+def test_tile_local_search_gives_the_same_paths(spark, routed, tmp_path):
+    build, routes = routed
+    trips = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/trips.parquet")
+    tiled = routing.route_trips(spark, trips, build, work_dir=str(tmp_path / "tiled"), tile_size=0.05)
+    a = tiled.table(spark, "steps")
+    b = routes.table(spark, "steps")
+    assert a.count() == b.count() > 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
