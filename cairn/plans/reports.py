@@ -544,11 +544,11 @@ def sales_opportunity(wh: Warehouse, codes: tuple[str, ...] = SALES_COUNTRY_CODE
         F.substring("c_phone", 1, 2).alias("cntrycode"), "c_custkey", "c_acctbal"
     ).where(F.col("cntrycode").isin(*codes))
     positive = candidates.where(F.col("c_acctbal") > F.lit(Decimal("0.00")))
-    total = positive.agg(F.sum("c_acctbal")).scalar()
-    count = positive.agg(F.count(F.lit(1))).scalar()
+    stats = positive.agg(F.struct(F.sum("c_acctbal").alias("total"),
+                                  F.count(F.lit(1)).alias("n"))).scalar()
     ordered = wh.orders.select(F.col("o_custkey").alias("c_custkey"))
     return (
-        candidates.where(F.col("c_acctbal") * count > total)
+        candidates.where(F.col("c_acctbal") * stats["n"] > stats["total"])
         .join(ordered, "c_custkey", "left_anti")
         .groupBy("cntrycode")
         .agg(F.count(F.lit(1)).alias("numcust"), F.sum("c_acctbal").alias("totacctbal"))
