@@ -349,3 +349,133 @@ def strongly_connected(vertices: DataFrame, arcs: DataFrame, max_rounds: int | N
     for f in found[1:]:
         parts = parts.unionByName(f)
     return parts.select(F.col("v").alias("vertex_id"), F.col("c").alias("component"))
+
+
+def _best_pointer_per_key(rows: DataFrame, rel_tol: float) -> DataFrame:
+    """One best label per (target, vertex): cost within tolerance, fewer arcs, lower next edge."""
+    by_key = Window.partitionBy("target", "vertex")
+    ranked = rows.withColumn("_min", F.min("cost").over(by_key))
+    ranked = ranked.where(F.col("cost") <= F.col("_min") + F.abs(F.col("_min")) * F.lit(rel_tol))
+    order = by_key.orderBy("hops", F.col("next_edge").asc_nulls_first(), "fresh")
+    return ranked.withColumn("_rank", F.row_number().over(order)).where("_rank = 1").drop(
+        "_rank", "_min")
+
+
+def search_to_targets(arcs: DataFrame, targets: DataFrame, origins: DataFrame | None = None,
+                      rel_tol: float = 1e-9, save_every: int = 6, prune_every: int = 3,
+                      max_rounds: int | None = None, work_dir: str | None = None) -> DataFrame:
+    """Best paths into every target vertex, as successor pointers.
+
+    The search runs backward over the arcs, so a path grows by putting an arc
+    in front of it. Two candidates at a vertex then differ in their first edge
+    unless they come through the same successor, which keeps only one label;
+    the lexicographic order of whole edge sequences therefore reduces to
+    comparing the first edge, and a label is a fixed-size row
+    ``(target, vertex, cost, hops, next_edge, next_vertex)`` instead of a path.
+
+    ``targets`` has a column ``target``; with ``origins`` (columns ``target``,
+    ``origin``) labels costlier than all of a target's origins are pruned once
+    every origin is reached. Costs are summed from the target backward.
+    """
+    spark = arcs.sparkSession
+    checkpoint_root(spark)
+    work_dir = work_dir or fresh_dir(spark, "paths-to")
+    arcs = arcs.select("src", "dst", "edge", F.col("cost").alias("arc_cost")).persist()
+    if max_rounds is None:
+        max_rounds = arcs.select("dst").distinct().count() + 2
+    bounds_of = None
+    if origins is not None:
+        bounds_of = origins.select("target", F.col("origin").alias("vertex")).distinct().persist()
+
+    resumed = _latest_round(work_dir)
+    if resumed is not None:
+        state = spark.read.parquet(os.path.join(work_dir, f"round={resumed}"))
+        start = resumed
+    else:
+        state = targets.select("target").distinct().select(
+            "target", F.col("target").alias("vertex"), F.lit(0.0).alias("cost"),
+            F.lit(0).alias("hops"), F.lit(None).cast("bigint").alias("next_edge"),
+            F.lit(None).cast("bigint").alias("next_vertex"), F.lit(True).alias("fresh"))
+        start = 0
+    state = state.checkpoint(eager=True)
+    for rnd in range(start + 1, max_rounds + 1):
+        frontier = state.where("fresh")
+        stepped = frontier.join(arcs, frontier.vertex == arcs.dst).select(
+            "target", F.col("src").alias("vertex"), (F.col("arc_cost") + F.col("cost")).alias("cost"),
+            (F.col("hops") + 1).alias("hops"), F.col("edge").alias("next_edge"),
+            F.col("vertex").alias("next_vertex"), F.lit(True).alias("fresh"))
+        merged = _best_pointer_per_key(
+            state.withColumn("fresh", F.lit(False)).unionByName(stepped), rel_tol)
+        if bounds_of is not None and rnd % prune_every == 0:
+            reached = bounds_of.join(merged.select("target", "vertex", "cost"),
+                                     ["target", "vertex"], "left")
+            bounds = reached.groupBy("target").agg(
+                F.when(F.count_if(F.col("cost").isNull()) == 0, F.max("cost")).alias("bound"))
+            merged = merged.join(bounds, "target", "left").where(
+                F.col("bound").isNull()
+                | (F.col("cost") <= F.col("bound") + F.abs(F.col("bound")) * F.lit(rel_tol))
+            ).drop("bound")
+        progress = Observation()
+        merged = merged.observe(progress, F.count_if(F.col("fresh")).alias("fresh_rows"))
+        if rnd % save_every == 0:
+            path = os.path.join(work_dir, f"round={rnd}")
+            merged.write.mode("overwrite").parquet(path)
+            state = spark.read.parquet(path)
+        else:
+            state = merged.checkpoint(eager=True)
+        if progress.get["fresh_rows"] == 0:
+            arcs.unpersist()
+            return state.drop("fresh")
+    raise RuntimeError(f"shortest-path search did not converge within {max_rounds} rounds")
+
+
+def walk_pointers(labels: DataFrame, requests: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Per-step rows of each request's path from the successor pointers, by pointer doubling.
+
+    Jump tables give, for every label, the vertex 2^k arcs ahead (the target
+    absorbs). Each request's whole path then starts as one span of 2^K arcs
+    from its origin and is halved K times with an equi-join on the jump table
+    of that level, so rounds grow with the logarithm of the path length and
+    every row is a step that exists. Returns the same rows as
+    :func:`path_steps`.
+    """
+    spark = labels.sparkSession
+    found = requests.where(F.col("origin") != F.col("target")).join(
+        labels.select("target", F.col("vertex").alias("origin")), ["origin", "target"])
+    longest = labels.agg(F.max("hops")).first()[0] or 0
+    levels = max(1, int(longest).bit_length())
+    jump = labels.select("target", "vertex", F.coalesce("next_vertex", "vertex").alias("ahead"))
+    jumps = [jump.checkpoint(eager=True)]
+    for _ in range(1, levels):
+        prev = jumps[-1]
+        first = prev.select("target", "vertex", F.col("ahead").alias("mid"))
+        second = prev.select(F.col("target").alias("t2"), F.col("vertex").alias("mid2"),
+                             F.col("ahead").alias("far"))
+        nxt = first.join(second, (F.col("target") == F.col("t2")) & (F.col("mid") == F.col("mid2"))
+                         ).select("target", "vertex", F.col("far").alias("ahead"))
+        jumps.append(nxt.checkpoint(eager=True))
+    spans = found.select("request_id", "target", F.col("origin").alias("vertex"),
+                         F.lit(1).alias("seq")).checkpoint(eager=True)
+    for level in range(levels - 1, -1, -1):
+        half = jumps[level].select(F.col("target").alias("h_target"), F.col("vertex").alias("h_from"),
+                                   F.col("ahead").alias("h_ahead"))
+        stepped = spans.join(half, (F.col("target") == F.col("h_target"))
+                             & (F.col("vertex") == F.col("h_from"))).select(
+            "request_id", "target", F.col("h_ahead").alias("vertex"),
+            (F.col("seq") + F.lit(1 << level)).alias("seq"))
+        spans = spans.unionByName(stepped.where(F.col("vertex") != F.col("target"))).checkpoint(
+            eager=True)
+    pointers = labels.select("target", "vertex", "next_edge")
+    steps = spans.join(pointers, ["target", "vertex"]).select(
+        "request_id", F.col("seq").cast("int").alias("seq"), F.col("vertex").alias("node"),
+        F.col("next_edge").alias("edge"))
+    costs = arcs.select(F.col("edge"), F.col("src").alias("node"), F.col("cost").alias("cost"))
+    steps = steps.join(costs, ["edge", "node"])
+    w = Window.partitionBy("request_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    steps = steps.withColumn("agg_cost", F.coalesce(F.sum("cost").over(w), F.lit(0.0)))
+    ends = steps.groupBy("request_id").agg(
+        F.max("seq").alias("k"), F.max_by(F.col("agg_cost") + F.col("cost"), "seq").alias("total"))
+    last = ends.join(found.select("request_id", "target"), "request_id").select(
+        "request_id", (F.col("k") + 1).cast("int").alias("seq"), F.col("target").alias("node"),
+        F.lit(-1).cast("long").alias("edge"), F.lit(0.0).alias("cost"), F.col("total").alias("agg_cost"))
+    return steps.select("request_id", "seq", "node", "edge", "cost", "agg_cost").unionByName(last)

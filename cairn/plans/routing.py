@@ -1,9 +1,9 @@
 """Routing whole tables of trips over a built road network.
 
 Trips are snapped to their nearest network vertices, one distributed search runs
-from every distinct origin vertex (pruned once all of that origin's destinations
-are settled), and the best paths are turned into per-step rows, travel times,
-GeoJSON lines, street-by-street directions and edge loads.
+into every distinct destination vertex (pruned once all of that destination's
+origins are settled), and the best paths are turned into per-step rows, travel
+times, GeoJSON lines, street-by-street directions and edge loads.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions import geometry as geo
-from cairn.operators.graph import arcs_from_edges, path_steps, search, strongly_connected
+from cairn.operators.graph import (arcs_from_edges, path_steps, search, search_to_targets,
+                                   strongly_connected, walk_pointers)
 from cairn.operators.spatial import Extent, snap_to_nearest
 from cairn.plans.network import DEFAULT_EXTENT, NetworkBuild, network_for
 from cairn.session import fresh_dir
@@ -80,8 +81,13 @@ def route_trips(spark: SparkSession, trips: DataFrame, network: NetworkBuild,
 
     Both results are written below ``work_dir``; a rerun over the same folder
     reuses whatever a stopped run had completed (and the search resumes from its
-    last saved round). ``tile_size`` (degrees) switches the search to tile-local
-    relaxation, which needs fewer rounds on large networks.
+    last saved round).
+
+    By default one backward search runs per distinct destination, keeping a
+    fixed-size successor pointer per label, and paths are unfolded by pointer
+    doubling. ``tile_size`` (degrees) instead runs the forward search from
+    every origin with tile-local relaxation, which needs fewer rounds on large
+    networks but carries each label's edge sequence.
     """
     folder = work_dir or fresh_dir(spark, "routes")
     vertices = network.table(spark, "vertices")
@@ -97,10 +103,17 @@ def route_trips(spark: SparkSession, trips: DataFrame, network: NetworkBuild,
              F.col("dest_vertex_id").alias("target"))
     steps_path = os.path.join(folder, "steps")
     if with_paths and not os.path.exists(os.path.join(steps_path, "_SUCCESS")):
-        tiles = None if tile_size is None else vertex_tiles(vertices, tile_size)
-        best = search(arcs, requests.select("origin"), requests.select("origin", "target"),
-                      work_dir=os.path.join(folder, "search"), tiles=tiles)
-        path_steps(best, requests, arcs).write.mode("overwrite").parquet(steps_path)
+        if tile_size is None:
+            labels = search_to_targets(arcs, requests.select("target"),
+                                       requests.select("target", "origin"),
+                                       work_dir=os.path.join(folder, "search"))
+            steps = walk_pointers(labels, requests, arcs)
+        else:
+            best = search(arcs, requests.select("origin"), requests.select("origin", "target"),
+                          work_dir=os.path.join(folder, "search"),
+                          tiles=vertex_tiles(vertices, tile_size))
+            steps = path_steps(best, requests, arcs)
+        steps.write.mode("overwrite").parquet(steps_path)
     return TripRoutes(network, folder)
 
 

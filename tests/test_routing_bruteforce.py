@@ -174,3 +174,36 @@ def test_tile_local_search_gives_the_same_paths(spark, routed, tmp_path):
     b = routes.table(spark, "steps")
     assert a.count() == b.count() > 0
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def _pointer_steps(spark, edges_rows, request):
+    from cairn.operators.graph import search_to_targets, walk_pointers
+
+    edges = spark.createDataFrame(
+        edges_rows,
+        "edge_id bigint, source_vertex_id bigint, target_vertex_id bigint, cost double, reverse_cost double")
+    arcs = arcs_from_edges(edges)
+    requests = spark.createDataFrame([request], "request_id bigint, origin bigint, target bigint")
+    labels = search_to_targets(arcs, requests.select("target"), requests.select("target", "origin"))
+    return sorted(walk_pointers(labels, requests, arcs).collect(), key=lambda r: r["seq"])
+
+
+def test_pointer_search_prefers_fewer_arcs(spark):
+    rows = _pointer_steps(spark, [(10, 1, 2, 1.0, -1.0), (11, 2, 4, 2.0, -1.0), (12, 1, 3, 1.0, -1.0),
+                                  (13, 3, 5, 1.0, -1.0), (14, 5, 4, 1.0, -1.0), (15, 1, 4, 5.0, -1.0)],
+                          (1, 1, 4))
+    assert [r["edge"] for r in rows] == [10, 11, -1]
+    assert rows[-1]["agg_cost"] == 3.0
+
+
+def test_pointer_search_prefers_the_lower_edge_sequence(spark):
+    rows = _pointer_steps(spark, [(22, 1, 3, 1.0, 1.0), (23, 3, 4, 1.0, 1.0), (20, 1, 2, 1.0, 1.0),
+                                  (21, 2, 4, 1.0, 1.0)], (7, 4, 1))
+    assert [r["edge"] for r in rows] == [21, 20, -1]
+
+
+def test_pointer_search_compares_sequences_from_the_start(spark):
+    # Equal cost and arcs: 1-2-4 uses edges (5, 9) and 1-3-4 uses (6, 1); (5, 9) is smaller.
+    rows = _pointer_steps(spark, [(5, 1, 2, 1.0, -1.0), (9, 2, 4, 1.0, -1.0), (6, 1, 3, 1.0, -1.0),
+                                  (1, 3, 4, 1.0, -1.0)], (3, 1, 4))
+    assert [r["edge"] for r in rows] == [5, 9, -1]
