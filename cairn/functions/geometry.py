@@ -33,8 +33,6 @@ WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
 WGS84_B = WGS84_A * (1 - WGS84_F)
 
-_KIND_NAMES = {1: "Point", 2: "LineString"}
-
 
 # ---------------------------------------------------------------------------
 # WKB decoding

@@ -120,14 +120,14 @@ def snap_to_nearest(points: DataFrame, vertices: DataFrame, key: str | list[str]
             reach = F.least(
                 F.col("_px") - (F.col("_cx") - 1) * size, (F.col("_cx") + 2) * size - F.col("_px"),
                 F.col("_py") - (F.col("_cy") - 1) * size, (F.col("_cy") + 2) * size - F.col("_py"))
-            judged = (
+            checked = (
                 p.join(best, keys, "left")
                 .withColumn("_final", F.coalesce(F.col("_best.d") < reach, F.lit(False)))
                 .checkpoint(eager=True)
             )
-            found.append(judged.where("_final").select(
+            found.append(checked.where("_final").select(
                 *keys, F.col("_best.v").alias(vertex_id), F.col("_best.d").alias("distance")))
-            pending = judged.where(~F.col("_final")).select(*keys, "_px", "_py")
+            pending = checked.where(~F.col("_final")).select(*keys, "_px", "_py")
             if pending.limit(1).count() == 0:
                 break
         else:
