@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import struct
 
+import numpy as np
 from pyspark.sql import types as T
 
 BBOX = T.StructType([T.StructField(n, T.FloatType()) for n in ("xmin", "xmax", "ymin", "ymax")])
@@ -46,11 +47,23 @@ def wkb_point(x: float, y: float, big_endian: bool = False) -> bytes:
     return struct.pack(end + "BIdd", 0 if big_endian else 1, 1, x, y)
 
 
+def _down(v: float) -> float:
+    f = np.float32(v)
+    return float(np.nextafter(f, np.float32(-np.inf)) if float(f) > v else f)
+
+
+def _up(v: float) -> float:
+    f = np.float32(v)
+    return float(np.nextafter(f, np.float32(np.inf)) if float(f) < v else f)
+
+
 def segment(sid, points, road_class, connectors, speed=None, restrictions=None, name=None,
             surface=None, version=0):
+    """A segment row; its single-precision box is rounded outwards so it contains the line."""
     xs = [p[0] for p in points]
     ys = [p[1] for p in points]
-    return (sid, wkb_line(points), (min(xs), max(xs), min(ys), max(ys)), version, "road",
+    box = (_down(min(xs)), _up(max(xs)), _down(min(ys)), _up(max(ys)))
+    return (sid, wkb_line(points), box, version, "road",
             road_class, None, (name,), [(c, a) for c, a in connectors],
             None if surface is None else [(surface, None)],
             None if speed is None else [((speed[0], speed[1]), None)],
