@@ -82,3 +82,18 @@ def test_merge_latest_keeps_the_highest_version_and_is_idempotent(spark):
     assert [(r["version"], r["class"]) for r in out] == [(2, "primary")]
     again = segments.merge_latest(spark, _frame(spark, [v1, v0]), "merge_check.latest").collect()
     assert [(r["version"], r["class"]) for r in again] == [(2, "primary")]
+
+
+def test_rows_as_json_keeps_nulls_and_hex_geometry(spark):
+    import json
+
+    rows = [segment(f"s{i}", [(0.0, 0.0), (0.01, 0.0)], "residential", [("a", 0.0), ("b", 1.0)])
+            for i in range(5)]
+    df = _frame(spark, rows)
+    page = segments.rows_as_json(df, offset=2, limit=2).collect()
+    assert [r["id"] for r in page] == ["s2", "s3"]
+    doc = json.loads(page[0]["json"])
+    assert list(doc) == df.columns
+    assert doc["subclass"] is None and doc["road_surface"] is None
+    assert doc["geometry"] == wkb_line([(0.0, 0.0), (0.01, 0.0)]).hex()
+    assert doc["connectors"] == [{"connector_id": "a", "at": 0.0}, {"connector_id": "b", "at": 1.0}]
