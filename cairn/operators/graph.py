@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cairn.session import checkpoint_root, fresh_dir
+from cairn.sources import storage
 
 STEP = "struct<edge:bigint,node:bigint>"
 
@@ -163,12 +164,9 @@ def _bounds(state: DataFrame, targets: DataFrame) -> DataFrame:
         F.when(F.count_if(F.col("cost").isNull()) == 0, F.max("cost")).alias("bound"))
 
 
-def _latest_round(work_dir: str) -> int | None:
-    if "://" in work_dir or not os.path.isdir(work_dir):
-        return None
-    done = [int(n.split("=")[1]) for n in os.listdir(work_dir)
-            if n.startswith("round=") and os.path.exists(os.path.join(work_dir, n, "_SUCCESS"))]
-    return max(done) if done else None
+def _latest_round(spark: SparkSession, work_dir: str) -> int | None:
+    done = storage.complete_parts(spark, work_dir, "round=")
+    return max(int(name.split("=")[1]) for name in done) if done else None
 
 
 def search(arcs: DataFrame, origins: DataFrame, targets: DataFrame | None = None,
@@ -203,7 +201,7 @@ def search(arcs: DataFrame, origins: DataFrame, targets: DataFrame | None = None
     if targets is not None:
         targets = targets.select("origin", "target").distinct().persist()
 
-    resumed = _latest_round(work_dir)
+    resumed = _latest_round(spark, work_dir)
     if resumed is not None:
         state = spark.read.parquet(os.path.join(work_dir, f"round={resumed}"))
         start = resumed
@@ -387,7 +385,7 @@ def search_to_targets(arcs: DataFrame, targets: DataFrame, origins: DataFrame |
     if origins is not None:
         bounds_of = origins.select("target", F.col("origin").alias("vertex")).distinct().persist()
 
-    resumed = _latest_round(work_dir)
+    resumed = _latest_round(spark, work_dir)
     if resumed is not None:
         state = spark.read.parquet(os.path.join(work_dir, f"round={resumed}"))
         start = resumed

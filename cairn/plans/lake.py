@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.plans import reports
@@ -15,12 +15,17 @@ LAKE_TABLES = tuple("wh_" + t for t in WAREHOUSE_TABLES) + ROAD_TABLES
 MARKET_SEGMENTS = ("AUTOMOBILE", "BUILDING", "FURNITURE", "MACHINERY", "HOUSEHOLD")
 
 
+def _writer(df: DataFrame, name: str) -> DataFrameWriter:
+    return df.write.mode("errorifexists").format("parquet").option(
+        "path", catalog.fresh_location(df.sparkSession, name))
+
+
 def load_warehouse(spark: SparkSession, wh: Warehouse, namespace: str,
                    buckets: int | None = None) -> DataFrame:
     """Copy the eight tables into a freshly recreated namespace; returns ``table_name, rows``.
 
     ``wh_lineitem`` and ``wh_orders`` are bucketed on the order key (the same
-    bucket count, so joins between them need no shuffle) and sorted by date
+    bucket count, so joins between them need no shuffle), one file each, and sorted by date
     within each bucket, which also lets date filters skip row groups.
     """
     catalog.reset_namespace(spark, namespace)
@@ -32,11 +37,10 @@ def load_warehouse(spark: SparkSession, wh: Warehouse, namespace: str,
     counts = []
     for name, df in wh.as_dict().items():
         short = name[len("wh_"):]
-        writer = df.write.mode("errorifexists").format("parquet").option(
-            "path", catalog.fresh_location(spark, f"{namespace}.{name}"))
+        writer = _writer(df, f"{namespace}.{name}")
         if short in layout:
             key, date_col = layout[short]
-            writer = writer.bucketBy(n, key).sortBy(date_col)
+            writer = _writer(df.repartition(n, key), f"{namespace}.{name}").bucketBy(n, key).sortBy(date_col)
         writer.saveAsTable(f"{namespace}.{name}")
         counts.append(spark.table(f"{namespace}.{name}").select(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")))
@@ -96,7 +100,7 @@ def key_integrity(wh: Warehouse) -> DataFrame:
     orders = wh.orders
     charge = F.col("l_extendedprice") * (F.lit(1) - F.col("l_discount")) * (F.lit(1) + F.col("l_tax"))
     totals = distinct_lines.groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(
-        F.round(F.sum(charge), 2).alias("computed"))
+        F.sum(F.round(charge, 2)).alias("computed"))
     checks = {
         "line_repeated": lines.agg(F.count(F.lit(1))).scalar()
                          - distinct_lines.agg(F.count(F.lit(1))).scalar(),
@@ -146,7 +150,7 @@ def run_external_table_register(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_lake_file_listing(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog.list_files(spark, os.path.join(os.path.abspath(folder), "*.parquet"))
+    return catalog.list_files(spark, os.path.join(folder, "*.parquet"))
 
 
 def run_lake_cache_warm(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,7 +38,8 @@ class Fitted:
 
 def speed_rows(segments: DataFrame) -> DataFrame:
     """Newest version of each road segment with its km/h label (NULL when not usable)."""
-    latest = latest_by_key(segments, "id").where(F.col("subtype") == "road")
+    used = segments.select("id", "version", "subtype", "class", "speed_limits")
+    latest = latest_by_key(used, "id").where(F.col("subtype") == "road")
     value = roads.first_speed_value()
     label = F.when(value > 0, roads.speed_kmph().cast("double"))
     return latest.select("id", "class", label.alias("kmph"))

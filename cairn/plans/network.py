@@ -31,7 +31,8 @@ from cairn.functions import roads
 from cairn.operators.relational import assign_dense_ids
 from cairn.operators.spatial import Extent, within_extent
 from cairn.session import checkpoint_root
-from cairn.sources.tables import read_table
+from cairn.sources import storage
+from cairn.sources.tables import read_table, table_path
 
 # The default extent: a box around the first town of the map extract.
 DEFAULT_EXTENT = Extent(xmin=-123.45466, ymin=48.39195, xmax=-123.28350, ymax=48.52226)
@@ -103,15 +104,16 @@ def road_vertices(clipped: DataFrame) -> DataFrame:
 
     Each connector is placed at its fraction along the segment holding its first
     eligible occurrence in (segment id, array position) order; ids follow the
-    binary order of connector ids.
+    binary order of connector ids. A connector that only undecodable lines name has
+    no position.
     """
     drivable = with_points(clipped.where(is_drivable())).select("id", "points", "connectors")
     located = drivable.select(
         "id", "connectors",
         geo.locate_along("points", F.transform("connectors", lambda c: c["at"])).alias("located"))
     occurrences = located.select(
-        "id", F.posexplode(F.arrays_zip(F.col("connectors").alias("c"),
-                                        F.col("located").alias("p"))).alias("pos", "o"))
+        "id", "located", F.posexplode("connectors").alias("pos", "c")) \
+        .select("id", "pos", F.struct("c", F.get("located", "pos").alias("p")).alias("o"))
     eligible = F.col("o.p").isNotNull()
     firsts = occurrences.groupBy(F.col("o.c.connector_id").alias("connector_id")).agg(
         F.min(F.when(eligible, F.struct(F.col("id"), F.col("pos"), F.col("o.p.x").alias("x"),
@@ -207,11 +209,16 @@ def build_network(spark: SparkSession, segments: DataFrame, extent: Extent = DEF
 _BUILDS: dict[tuple, NetworkBuild] = {}
 
 
+def _build_key(spark: SparkSession, folder: str, extent: Extent) -> tuple:
+    return spark.sparkContext.applicationId, storage.version_of(spark, table_path(folder, "segments")), extent
+
+
 def network_for(spark: SparkSession, folder: str, extent: Extent = DEFAULT_EXTENT) -> NetworkBuild:
-    """The network of the segments in ``folder`` for ``extent``, built once per session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder), extent)
+    """The network of the segments in ``folder`` for ``extent``, built once per session and
+    again when the segments' files have changed."""
+    key = _build_key(spark, folder, extent)
     build = _BUILDS.get(key)
-    if build is None or not os.path.exists(os.path.join(build.folder, "edges")):
+    if build is None or not storage.is_complete(spark, build.path("edges")):
         build = build_network(spark, read_table(spark, folder, "segments"), extent)
         _BUILDS[key] = build
     return build
@@ -227,8 +234,9 @@ def stage_counts(spark: SparkSession, build: NetworkBuild) -> DataFrame:
 
 
 def run_road_network_build(spark: SparkSession, folder: str) -> DataFrame:
+    key = _build_key(spark, folder, DEFAULT_EXTENT)
     build = build_network(spark, read_table(spark, folder, "segments"), DEFAULT_EXTENT)
-    _BUILDS[(spark.sparkContext.applicationId, os.path.abspath(folder), DEFAULT_EXTENT)] = build
+    _BUILDS[key] = build
     return stage_counts(spark, build)
 
 

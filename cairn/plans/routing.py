@@ -20,7 +20,8 @@ from cairn.operators.graph import (arcs_from_edges, path_steps, search, search_t
 from cairn.operators.spatial import Extent, snap_to_nearest
 from cairn.plans.network import DEFAULT_EXTENT, NetworkBuild, network_for
 from cairn.session import fresh_dir
-from cairn.sources.tables import read_table
+from cairn.sources import storage
+from cairn.sources.tables import read_table, table_path
 
 
 def distinct_trips(trips: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def route_trips(spark: SparkSession, trips: DataFrame, network: NetworkBuild,
     vertices = network.table(spark, "vertices")
     arcs = arcs_from_edges(network.table(spark, "edges"))
     ends_path = os.path.join(folder, "ends")
-    if not os.path.exists(os.path.join(ends_path, "_SUCCESS")):
+    if not storage.is_complete(spark, ends_path):
         snap_trip_ends(trips, vertices).write.mode("overwrite").parquet(ends_path)
     ends = spark.read.parquet(ends_path)
     requests = ends.where(
@@ -102,7 +103,7 @@ def route_trips(spark: SparkSession, trips: DataFrame, network: NetworkBuild,
     ).select("request_id", F.col("origin_vertex_id").alias("origin"),
              F.col("dest_vertex_id").alias("target"))
     steps_path = os.path.join(folder, "steps")
-    if with_paths and not os.path.exists(os.path.join(steps_path, "_SUCCESS")):
+    if with_paths and not storage.is_complete(spark, steps_path):
         if tile_size is None:
             labels = search_to_targets(arcs, requests.select("target"),
                                        requests.select("target", "origin"),
@@ -124,7 +125,8 @@ def routes_for(spark: SparkSession, folder: str, extent: Extent = DEFAULT_EXTENT
                with_paths: bool = True) -> TripRoutes:
     """Routes of the trips in ``folder`` over the network for ``extent``, computed once per session."""
     network = network_for(spark, folder, extent)
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder), extent, network.folder)
+    key = (spark.sparkContext.applicationId, storage.version_of(spark, table_path(folder, "trips")), extent,
+           network.folder)
     routes = _ROUTES.get(key)
     work_dir = routes.folder if routes is not None else None
     routes = route_trips(spark, read_table(spark, folder, "trips"), network, work_dir, with_paths)

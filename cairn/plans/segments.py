@@ -7,6 +7,7 @@ report each version once unless they count the copies on purpose.
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from cairn.functions import roads
 from cairn.operators.relational import latest_by_key
 from cairn.plans.network import network_for
 from cairn.session import fresh_dir
+from cairn.sources import storage
 from cairn.sources.catalog import replace_table
 from cairn.sources.tables import read_table
 
@@ -124,12 +126,13 @@ def write_spatial_layout(segments: DataFrame, path: str, size: float = 0.01,
                          partitions: int | None = None) -> None:
     """Store every row with its grid cell, rows of one cell together and files ordered by cell.
 
-    Range partitioning on (cell_x, cell_y) gives each file a narrow, disjoint
-    range of cells, so Parquet min/max statistics let box filters skip files.
+    Range partitioning on (cell_x, cell_y, id) gives each file a narrow range of
+    cells, so Parquet min/max statistics let box filters skip files, and a crowded
+    cell may fill several files.
     """
     n = partitions or int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cells = with_grid_cells(segments, size)
-    (cells.repartitionByRange(n, "cell_x", "cell_y")
+    (cells.repartitionByRange(n, "cell_x", "cell_y", "id")
      .sortWithinPartitions("cell_x", "cell_y", "id")
      .write.mode("overwrite").parquet(path))
 
@@ -224,5 +227,7 @@ def run_road_length_by_class(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_segments_latest_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Each folder has a table of its own, so that releases of different maps do not mix."""
     spark.sql("CREATE DATABASE IF NOT EXISTS roads")
-    return merge_latest(spark, read_table(spark, folder, "segments"), "roads.segments_latest")
+    source = zlib.crc32(storage.qualified(spark, folder).encode())
+    return merge_latest(spark, read_table(spark, folder, "segments"), f"roads.segments_latest_{source:08x}")

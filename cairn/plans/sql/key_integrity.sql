@@ -1,6 +1,6 @@
 WITH lines AS (SELECT DISTINCT * FROM wh_lineitem),
 totals AS (
-  SELECT l_orderkey, round(sum(l_extendedprice * (1 - l_discount) * (1 + l_tax)), 2) AS computed
+  SELECT l_orderkey, sum(round(l_extendedprice * (1 - l_discount) * (1 + l_tax), 2)) AS computed
   FROM lines GROUP BY l_orderkey
 )
 SELECT 'line_repeated' AS check_name,

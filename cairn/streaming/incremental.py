@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cairn.operators.relational import latest_by_key
+from cairn.sources import storage
 
 
 def _drain(query: StreamingQuery) -> None:
@@ -64,13 +65,14 @@ def latest_version_stream(spark: SparkSession, source: str, schema, checkpoint:
     """Merges streamed segment rows into a table holding the newest version per id.
 
     Each batch is merged with the current table into a new numbered folder
-    (``v=<epoch>``); a replayed epoch rewrites the same content.
+    (``v=<epoch>``); a replayed epoch starts from the table before it and rewrites the
+    same content.
     """
     rows = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source))
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        current = latest_table(spark, table_root)
+        current = latest_table(spark, table_root, before=epoch)
         incoming = batch if current is None else current.unionByName(batch)
         target = os.path.join(table_root, f"v={epoch:012d}")
         latest_by_key(incoming, key, version).write.mode("overwrite").parquet(target)
@@ -79,12 +81,11 @@ def latest_version_stream(spark: SparkSession, source: str, schema, checkpoint:
             .trigger(availableNow=True).start())
 
 
-def latest_table(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """The newest complete version folder of a table written by ``latest_version_stream``."""
-    if not os.path.isdir(table_root):
-        return None
-    done = sorted(n for n in os.listdir(table_root)
-                  if n.startswith("v=") and os.path.exists(os.path.join(table_root, n, "_SUCCESS")))
+def latest_table(spark: SparkSession, table_root: str, before: int | None = None) -> DataFrame | None:
+    """The newest complete version of a table written by ``latest_version_stream``, optionally
+    of those older than the epoch ``before``."""
+    done = [name for name in storage.complete_parts(spark, table_root, "v=")
+            if before is None or int(name[2:]) < before]
     return spark.read.parquet(os.path.join(table_root, done[-1])) if done else None
 
 
@@ -96,11 +97,8 @@ def drain(query: StreamingQuery) -> None:
 def routed_results(spark: SparkSession, output_root: str, skip_epoch: int | None = None) -> DataFrame | None:
     """All completed batch results below ``output_root`` (optionally without one epoch)."""
     root = os.path.join(output_root, "results")
-    if not os.path.isdir(root):
-        return None
-    done = [os.path.join(root, n) for n in sorted(os.listdir(root))
-            if n.startswith("epoch=") and os.path.exists(os.path.join(root, n, "_SUCCESS"))
-            and (skip_epoch is None or n != f"epoch={skip_epoch:012d}")]
+    done = [os.path.join(root, n) for n in storage.complete_parts(spark, root, "epoch=")
+            if skip_epoch is None or n != f"epoch={skip_epoch:012d}"]
     return spark.read.parquet(*done) if done else None
 
 

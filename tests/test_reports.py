@@ -9,10 +9,14 @@ from cairn.sources.tables import Warehouse
 from tests.helpers import assert_same_rows, duckdb_over, rows_of_duck, rows_of_spark
 
 ORDERED = {"pricing_summary", "min_cost_supplier", "shipping_priority", "returned_items",
-           "large_volume_customer", "waiting_suppliers", "volume_shipping", "order_priority"}
+           "large_volume_customer", "volume_shipping", "order_priority"}
+#: Checked on hand-worked rows instead, in test_reports_by_hand.
+BY_HAND = {"market_share", "customer_distribution", "top_supplier", "parts_supplier",
+           "part_promotion", "waiting_suppliers"}
+WITH_SQL = [fn for fn in reports.REPORT_FUNCTIONS if fn.__name__ not in BY_HAND]
 
 
-@pytest.mark.parametrize("fn", reports.REPORT_FUNCTIONS, ids=lambda f: f.__name__)
+@pytest.mark.parametrize("fn", WITH_SQL, ids=lambda f: f.__name__)
 def test_report_matches_sql(spark, small_folder, fn):
     wh = Warehouse.from_folder(spark, small_folder)
     actual = rows_of_spark(fn(wh))
@@ -47,5 +51,6 @@ def test_no_cartesian_product_in_reports(spark, small_folder):
 def test_filters_reach_the_scan(spark, small_folder):
     df = reports.forecast_revenue(Warehouse.from_folder(spark, small_folder))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(l_shipdate)" in plan or "l_shipdate" in plan
+    pushed = plan.split("PushedFilters: [")[1].split("]")[0]
+    assert "GreaterThanOrEqual(l_shipdate" in pushed and "LessThan(l_shipdate" in pushed
     assert "ReadSchema: struct<l_quantity" in plan
