@@ -50,7 +50,9 @@ def test_no_cartesian_product_in_reports(spark, small_folder):
 
 def test_filters_reach_the_scan(spark, small_folder):
     df = reports.forecast_revenue(Warehouse.from_folder(spark, small_folder))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")  # else the filters are cut off
     plan = df._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     pushed = plan.split("PushedFilters: [")[1].split("]")[0]
     assert "GreaterThanOrEqual(l_shipdate" in pushed and "LessThan(l_shipdate" in pushed
     assert "ReadSchema: struct<l_quantity" in plan
