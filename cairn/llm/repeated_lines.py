@@ -149,8 +149,9 @@ def repeated_lines(documents: DataFrame, staging: Staging,
         .groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
     near = staging.save(texts.join(wanted, "doc_id").mapInArrow(
         _line_words, f"doc_id {id_type}, line int, words binary").dropDuplicates(["doc_id", "line"]))
-    variants = staging.save(near.select("doc_id", "line", "words").mapInArrow(
-        _variants, f"doc_id {id_type}, line int, variant long, whole boolean"))
+    # Made anew for each use, as they take far more room than the lines they come from.
+    variants = near.select("doc_id", "line", "words").mapInArrow(
+        _variants, f"doc_id {id_type}, line int, variant long, whole boolean")
     meetings = variants.groupBy("variant").agg(
         F.count("*").alias("n"), F.min(F.when(F.col("whole"), at)).alias("whole_first"),
         F.min(at).alias("any_first")).where("n > 1")
