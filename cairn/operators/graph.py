@@ -8,13 +8,6 @@ State is keyed by ``(origin, vertex)`` and shuffled by that key; lineage is cut
 by writing the state into the session's checkpoint folder every few rounds,
 from which a stopped search resumes.
 
-With a vertex-to-tile table (spatial tiles of the network), each round instead
-relaxes to convergence inside every tile touched by the frontier, in one
-``cogroup().applyInPandas`` task per (tile, origin bucket), and only labels that
-cross into another tile go on to the next round (after Tian et al., 2013, "From
-think like a vertex to think like a graph"). Rounds then count tile crossings
-rather than arcs.
-
 Best path order: least total cost, totals within a relative ``rel_tol`` tie,
 then fewer arcs, then the lexicographically smaller sequence of edge ids. This
 order is compatible with extending paths by an arc, so keeping one best path per
@@ -24,10 +17,8 @@ order is compatible with extending paths by an arc, so keeping one best path per
 from __future__ import annotations
 
 import os
-from collections import defaultdict, deque
 
-import pandas as pd
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cairn.session import checkpoint_root, fresh_dir
@@ -63,99 +54,6 @@ def _best_per_key(rows: DataFrame, rel_tol: float) -> DataFrame:
         "_rank", "_min")
 
 
-def _better(new: tuple, old: tuple, rel_tol: float) -> bool:
-    """Whether label ``new`` beats ``old`` (labels are (cost, hops, edges, nodes)); old wins ties."""
-    low = min(new[0], old[0])
-    slack = low + abs(low) * rel_tol
-    new_ok, old_ok = new[0] <= slack, old[0] <= slack
-    if new_ok != old_ok:
-        return new_ok
-    return (new[1], new[2]) < (old[1], old[2])
-
-
-LOCAL_SCHEMA = ("origin long, vertex long, cost double, hops int, edges array<long>, "
-                "nodes array<long>, fresh boolean")
-
-
-def _relax_tile(rel_tol: float, budget: float | None, keep_paths: bool):
-    """The per-(tile, bucket) task: label-correcting search confined to one tile."""
-
-    def run(key, seeds: pd.DataFrame, arcs: pd.DataFrame) -> pd.DataFrame:
-        if seeds.empty or not seeds["fresh"].any():
-            return pd.DataFrame({c.split()[0]: [] for c in LOCAL_SCHEMA.split(", ")})
-        tile = key[0]
-        adj = defaultdict(list)
-        for src, dst, edge, cost, dst_tile in zip(arcs["src"], arcs["dst"], arcs["edge"],
-                                                 arcs["arc_cost"], arcs["dst_tile"]):
-            adj[int(src)].append((int(dst), int(edge), float(cost), dst_tile == tile))
-        rows = []
-        for origin, group in seeds.groupby("origin", sort=False):
-            best: dict[int, tuple] = {}
-            outside: dict[int, bool] = {}
-            queue: deque[int] = deque()
-            for v, c, h, es, ns, fresh in zip(group["vertex"], group["cost"], group["hops"],
-                                              group["edges"], group["nodes"], group["fresh"]):
-                v = int(v)
-                best[v] = (float(c), int(h), tuple(int(e) for e in es), tuple(int(n) for n in ns))
-                outside[v] = False
-                if fresh:
-                    queue.append(v)
-            seeded = dict(best)
-            while queue:
-                u = queue.popleft()
-                cost, hops, edges, nodes = best[u]
-                for dst, edge, arc_cost, inside in adj.get(u, ()):
-                    total = cost + arc_cost
-                    if budget is not None and total > budget:
-                        continue
-                    label = (total, hops + 1, edges + (edge,) if keep_paths else edges,
-                             nodes + (u,) if keep_paths else nodes)
-                    current = best.get(dst)
-                    if current is None or _better(label, current, rel_tol):
-                        best[dst] = label
-                        outside[dst] = not inside
-                        if inside:
-                            queue.append(dst)
-            for v, label in best.items():
-                if seeded.get(v) is label:
-                    continue
-                rows.append((int(origin), v, label[0], label[1], list(label[2]), list(label[3]),
-                             outside[v]))
-        return pd.DataFrame(rows, columns=["origin", "vertex", "cost", "hops", "edges", "nodes",
-                                           "fresh"])
-
-    return run
-
-
-def _tiled_step(state: DataFrame, arcs: DataFrame, tiles: DataFrame, buckets: int,
-                rel_tol: float, budget: float | None, keep_paths: bool) -> DataFrame:
-    """Candidate labels from relaxing the frontier to convergence within each tile.
-
-    Each (tile, bucket) task receives the current labels of every origin the
-    frontier touches in that tile (the frontier rows marked ``fresh``), so only
-    labels that improve on them are propagated and returned.
-    """
-    tiled = state.join(tiles.select(F.col("vertex").alias("vertex"), F.col("tile").alias("tile")),
-                       "vertex")
-    touched = tiled.where("fresh").select("origin", "tile").distinct()
-    rows = tiled.join(touched, ["origin", "tile"], "left_semi").withColumn(
-        "bucket", F.pmod(F.xxhash64("origin"), F.lit(buckets)).cast("int"))
-    seeds = rows.select(
-        "tile", "bucket", "origin", "vertex", "cost", "hops", "fresh",
-        F.transform("path", lambda p: p["edge"]).alias("edges"),
-        F.transform("path", lambda p: p["node"]).alias("nodes"))
-    active = seeds.where("fresh").select("tile", "bucket").distinct()
-    tile_arcs = arcs.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))).join(
-        active, ["tile", "bucket"], "left_semi")
-    out = seeds.groupBy("tile", "bucket").cogroup(tile_arcs.groupBy("tile", "bucket")).applyInPandas(
-        _relax_tile(rel_tol, budget, keep_paths), LOCAL_SCHEMA)
-    return out.select(
-        "origin", "vertex", "cost", "hops",
-        F.arrays_zip(F.col("edges").alias("edge"), F.col("nodes").alias("node")).cast(
-            f"array<{STEP}>").alias("path"),
-        "fresh")
-
-
 def _bounds(state: DataFrame, targets: DataFrame) -> DataFrame:
     """Per origin, the largest best cost over its targets once all of them are reached."""
     reached = targets.join(
@@ -172,8 +70,7 @@ def _latest_round(spark: SparkSession, work_dir: str) -> int | None:
 def search(arcs: DataFrame, origins: DataFrame, targets: DataFrame | None = None,
            budget: float | None = None, rel_tol: float = 1e-9, save_every: int = 6,
            prune_every: int = 3, keep_paths: bool = True,
-           max_rounds: int | None = None, work_dir: str | None = None,
-           tiles: DataFrame | None = None, buckets: int | None = None) -> DataFrame:
+           max_rounds: int | None = None, work_dir: str | None = None) -> DataFrame:
     """Best paths from every origin vertex.
 
     ``origins`` has one column ``origin``. With ``targets`` (columns ``origin``,
@@ -185,10 +82,6 @@ def search(arcs: DataFrame, origins: DataFrame, targets: DataFrame | None = None
     Without ``keep_paths`` only costs and arc counts are kept (``path`` stays
     empty), which is enough when no path has to be reported.
 
-    ``tiles`` (columns ``vertex``, ``tile``) switches on tile-local relaxation;
-    origins are spread over ``buckets`` hash buckets per tile (by default one
-    per 64 origins) so that no task holds the searches of all origins.
-
     Raises if the search has not converged after ``max_rounds`` rounds (by
     default one more than the number of arc sources, the Bellman-Ford bound).
     """
@@ -213,29 +106,18 @@ def search(arcs: DataFrame, origins: DataFrame, targets: DataFrame | None = None
         start = 0
 
     state = state.checkpoint(eager=True)
-    if tiles is not None:
-        tiles = tiles.select("vertex", "tile").persist()
-        arcs = (arcs.join(tiles.select(F.col("vertex").alias("src"), F.col("tile").alias("tile")), "src")
-                .join(tiles.select(F.col("vertex").alias("dst"), F.col("tile").alias("dst_tile")),
-                      "dst", "left")
-                .persist())
-        if buckets is None:
-            buckets = max(1, -(-state.select("origin").distinct().count() // 64))
     for rnd in range(start + 1, max_rounds + 1):
-        if tiles is not None:
-            stepped = _tiled_step(state, arcs, tiles, buckets, rel_tol, budget, keep_paths)
-        else:
-            frontier = state.where("fresh")
-            stepped = frontier.join(arcs, frontier.vertex == arcs.src).select(
-                "origin", F.col("dst").alias("vertex"),
-                (F.col("cost") + F.col("arc_cost")).alias("cost"),
-                (F.col("hops") + 1).alias("hops"),
-                (F.concat("path", F.array(F.struct(F.col("edge").alias("edge"),
-                                                   F.col("vertex").alias("node"))))
-                 if keep_paths else F.col("path")).alias("path"),
-                F.lit(True).alias("fresh"))
-            if budget is not None:
-                stepped = stepped.where(F.col("cost") <= F.lit(float(budget)))
+        frontier = state.where("fresh")
+        stepped = frontier.join(arcs, frontier.vertex == arcs.src).select(
+            "origin", F.col("dst").alias("vertex"),
+            (F.col("cost") + F.col("arc_cost")).alias("cost"),
+            (F.col("hops") + 1).alias("hops"),
+            (F.concat("path", F.array(F.struct(F.col("edge").alias("edge"),
+                                               F.col("vertex").alias("node"))))
+             if keep_paths else F.col("path")).alias("path"),
+            F.lit(True).alias("fresh"))
+        if budget is not None:
+            stepped = stepped.where(F.col("cost") <= F.lit(float(budget)))
         merged = _best_per_key(state.withColumn("fresh", F.lit(False)).unionByName(stepped), rel_tol)
         if targets is not None and rnd % prune_every == 0:
             bounds = _bounds(merged, targets)
@@ -477,3 +359,47 @@ def walk_pointers(labels: DataFrame, requests: DataFrame, arcs: DataFrame) -> Da
         "request_id", (F.col("k") + 1).cast("int").alias("seq"), F.col("target").alias("node"),
         F.lit(-1).cast("long").alias("edge"), F.lit(0.0).alias("cost"), F.col("total").alias("agg_cost"))
     return steps.select("request_id", "seq", "node", "edge", "cost", "agg_cost").unionByName(last)
+
+
+def nearest_sources(arcs: DataFrame, sources: DataFrame, rel_tol: float = 1e-9,
+                    steps_per_round: int = 4, max_rounds: int | None = None) -> DataFrame:
+    """For every vertex that can reach a source, the source with the least path cost towards it.
+
+    ``sources`` has ``vertex`` and ``source``; costs within ``rel_tol`` tie, then the smaller
+    ``source`` wins. All sources spread together, backward over the arcs, so the state has one
+    row per vertex however many sources there are. In each step, vertices that changed offer
+    their source to the vertices with an arc to them; a round takes several steps before it is
+    checkpointed. Returns ``(vertex, cost, source)``.
+    """
+    checkpoint_root(arcs.sparkSession)
+    before = arcs.groupBy("src", "dst").agg(F.min("cost").alias("cost")).groupBy(
+        F.col("dst").alias("vertex")).agg(F.collect_list(F.struct("src", "cost")).alias("before"))
+    before = before.checkpoint(eager=True)
+    least = F.min("cost").over(Window.partitionBy("vertex"))
+    unchanged = F.col("cost").eqNullSafe(F.col("known.cost")) & F.col("source").eqNullSafe(
+        F.col("known.source"))
+
+    def step(state: DataFrame) -> DataFrame:
+        label = F.struct("cost", "source")
+        own = F.struct("vertex", "cost", "source", label.alias("known"))
+        offers = F.transform("before", lambda arc: F.struct(
+            arc["src"].alias("vertex"), (arc["cost"] + F.col("cost")).alias("cost"),
+            F.col("source").alias("source"), F.when(F.lit(False), label).alias("known")))
+        spread = F.when(F.col("fresh") & F.col("before").isNotNull(), F.concat(F.array(own), offers))
+        return (state.join(before, "vertex", "left")
+                .select(F.inline(F.coalesce(spread, F.array(own))))
+                .withColumn("least", least).groupBy("vertex")
+                .agg(F.min("cost").alias("cost"),
+                     F.min(F.when(F.col("cost") <= F.col("least") * (1 + rel_tol), F.col("source")))
+                     .alias("source"), F.max("known").alias("known"))
+                .select("vertex", "cost", "source", (~unchanged).alias("fresh")))
+
+    def several_steps(state: DataFrame) -> tuple[DataFrame, Column]:
+        for _ in range(steps_per_round):
+            state = step(state)
+        return state, F.col("fresh")
+
+    start = sources.groupBy("vertex").agg(F.min("source").alias("source")).select(
+        "vertex", F.lit(0.0).alias("cost"), "source", F.lit(True).alias("fresh"))
+    rounds = max_rounds or (before.count() + 2)
+    return _converge(several_steps, start, rounds, "nearest-source search").drop("fresh")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions import geometry as geo
-from cairn.operators.graph import (arcs_from_edges, path_steps, search, search_to_targets,
+from cairn.operators.graph import (arcs_from_edges, nearest_sources, search, search_to_targets,
                                    strongly_connected, walk_pointers)
 from cairn.operators.spatial import Extent, snap_to_nearest
 from cairn.plans.network import DEFAULT_EXTENT, NetworkBuild, network_for
@@ -68,27 +68,16 @@ class TripRoutes:
         return spark.read.parquet(os.path.join(self.folder, name))
 
 
-def vertex_tiles(vertices: DataFrame, size: float) -> DataFrame:
-    """``vertex, tile``: each vertex's square grid tile of ``size`` degrees."""
-    return vertices.select(
-        F.col("vertex_id").alias("vertex"),
-        F.xxhash64(F.floor(F.col("x") / F.lit(size)), F.floor(F.col("y") / F.lit(size))).alias("tile"))
-
-
 def route_trips(spark: SparkSession, trips: DataFrame, network: NetworkBuild,
-                work_dir: str | None = None, with_paths: bool = True,
-                tile_size: float | None = None) -> TripRoutes:
+                work_dir: str | None = None, with_paths: bool = True) -> TripRoutes:
     """Snap, search and expand the best path of every trip; writes ``ends`` and ``steps``.
 
     Both results are written below ``work_dir``; a rerun over the same folder
     reuses whatever a stopped run had completed (and the search resumes from its
     last saved round).
 
-    By default one backward search runs per distinct destination, keeping a
-    fixed-size successor pointer per label, and paths are unfolded by pointer
-    doubling. ``tile_size`` (degrees) instead runs the forward search from
-    every origin with tile-local relaxation, which needs fewer rounds on large
-    networks but carries each label's edge sequence.
+    One backward search runs per distinct destination, keeping a fixed-size
+    successor pointer per label, and paths are unfolded by pointer doubling.
     """
     folder = work_dir or fresh_dir(spark, "routes")
     vertices = network.table(spark, "vertices")
@@ -104,16 +93,9 @@ def route_trips(spark: SparkSession, trips: DataFrame, network: NetworkBuild,
              F.col("dest_vertex_id").alias("target"))
     steps_path = os.path.join(folder, "steps")
     if with_paths and not storage.is_complete(spark, steps_path):
-        if tile_size is None:
-            labels = search_to_targets(arcs, requests.select("target"),
-                                       requests.select("target", "origin"),
-                                       work_dir=os.path.join(folder, "search"))
-            steps = walk_pointers(labels, requests, arcs)
-        else:
-            best = search(arcs, requests.select("origin"), requests.select("origin", "target"),
-                          work_dir=os.path.join(folder, "search"),
-                          tiles=vertex_tiles(vertices, tile_size))
-            steps = path_steps(best, requests, arcs)
+        labels = search_to_targets(arcs, requests.select("target"), requests.select("target", "origin"),
+                                   work_dir=os.path.join(folder, "search"))
+        steps = walk_pointers(labels, requests, arcs)
         steps.write.mode("overwrite").parquet(steps_path)
     return TripRoutes(network, folder)
 
@@ -232,6 +214,21 @@ def isochrones(places: DataFrame, network: NetworkBuild, category: str = "hospit
         "place_id", F.col("vertex").alias("vertex_id"), F.col("cost").alias("seconds"))
 
 
+def nearest_facilities(places: DataFrame, network: NetworkBuild, category: str = "hospital",
+                       extent: Extent = DEFAULT_EXTENT) -> DataFrame:
+    """Per vertex, the place of a category that can be driven to soonest, and the seconds it takes.
+
+    Ties go to the smaller place id. Both are NULL where no such place can be reached.
+    """
+    spark = places.sparkSession
+    vertices = network.table(spark, "vertices")
+    facilities = snap_to_nearest(places_of_category(places, category, extent), vertices, "place_id").where(
+        F.col("vertex_id").isNotNull()).select(F.col("vertex_id").alias("vertex"), F.col("place_id").alias("source"))
+    nearest = nearest_sources(arcs_from_edges(network.table(spark, "edges")), facilities).select(
+        F.col("vertex").alias("vertex_id"), F.col("source").alias("place_id"), F.col("cost").alias("seconds"))
+    return vertices.select("vertex_id").join(nearest, "vertex_id", "left")
+
+
 # Jobs over a folder of lake tables: (spark, folder) -> DataFrame.
 
 
@@ -277,3 +274,7 @@ def run_network_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_isochrone_reach(spark: SparkSession, folder: str) -> DataFrame:
     return isochrones(read_table(spark, folder, "places"), network_for(spark, folder))
+
+
+def run_nearest_facility(spark: SparkSession, folder: str) -> DataFrame:
+    return nearest_facilities(read_table(spark, folder, "places"), network_for(spark, folder))

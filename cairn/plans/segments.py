@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import zlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions import geometry as geo
@@ -153,6 +153,32 @@ def reconcile_connectors(segments: DataFrame, connectors: DataFrame) -> DataFram
     return missing.unionByName(unused)
 
 
+def change_log(segments: DataFrame) -> DataFrame:
+    """What changed in each segment version: one row per attribute that differs from the version before.
+
+    The version before is the next lower one present. Lines are equal if their coordinates are,
+    whatever the byte order; other values are compared whole, and NULL equals only NULL. Only
+    segments with several versions are shuffled with all their columns.
+    """
+    several = segments.groupBy("id").agg(F.min("version").alias("a"), F.max("version").alias("b")) \
+        .where("a < b").select("id")
+    rows = versions(segments.join(several, "id", "left_semi")).withColumn("_g", geo.decode_wkb("geometry"))
+    line = F.when(F.col("_g.kind") == "LineString", F.col("_g.points"))
+    attributes = [c for c in segments.columns if c not in ("id", "version")]
+    before = F.lag(F.struct("version", "_line", *attributes)).over(Window.partitionBy("id").orderBy("version"))
+    pairs = rows.withColumn("_line", line).drop("_g").withColumn("_before", before).where("_before is not null")
+
+    def differs(name: str) -> Column:
+        differ = ~F.col(name).eqNullSafe(F.col("_before")[name])
+        if name == "geometry":
+            return differ & F.coalesce(F.col("_line") != F.col("_before._line"), F.lit(True))
+        return differ
+
+    changed = F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in attributes]))
+    return pairs.select("id", "version", F.col("_before.version").alias("previous_version"),
+                        F.explode(changed).alias("attribute"))
+
+
 def length_by_class(clipped: DataFrame) -> DataFrame:
     m = clipped.select("class", roads.first("road_surface")["value"].alias("surface"),
                        geo.geodesic_length(geo.decode_wkb("geometry")["points"]).alias("m"))
@@ -222,6 +248,10 @@ def run_connector_table_reconcile(spark: SparkSession, folder: str) -> DataFrame
                                 read_table(spark, folder, "connectors"))
 
 
+def run_segments_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    return change_log(read_table(spark, folder, "segments"))
+
+
 def run_road_length_by_class(spark: SparkSession, folder: str) -> DataFrame:
     return length_by_class(network_for(spark, folder).table(spark, "segments"))
 

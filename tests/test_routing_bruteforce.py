@@ -8,8 +8,10 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from cairn.operators.graph import arcs_from_edges
+from cairn.operators.graph import arcs_from_edges, path_steps, search
+from cairn.operators.spatial import snap_to_nearest
 from cairn.plans import network, routing
 
 
@@ -166,14 +168,38 @@ def test_isochrones_equal_dijkstra(spark, routed, tiny_folder):
     assert got
 
 
-def test_tile_local_search_gives_the_same_paths(spark, routed, tmp_path):
+def test_forward_search_gives_the_same_paths(spark, routed):
     build, routes = routed
-    trips = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/trips.parquet")
-    tiled = routing.route_trips(spark, trips, build, work_dir=str(tmp_path / "tiled"), tile_size=0.05)
-    a = tiled.table(spark, "steps")
+    ends = routes.table(spark, "ends").where("origin_vertex_id != dest_vertex_id").select(
+        "request_id", F.col("origin_vertex_id").alias("origin"), F.col("dest_vertex_id").alias("target"))
+    arcs = arcs_from_edges(build.table(spark, "edges"))
+    a = path_steps(search(arcs, ends.select("origin"), ends.select("origin", "target")), ends, arcs)
     b = routes.table(spark, "steps")
     assert a.count() == b.count() > 0
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    keys = ["request_id", "seq", "node", "edge"]
+    assert a.select(keys).exceptAll(b.select(keys)).count() == 0
+
+
+def test_nearest_facility_equals_a_search_from_every_facility(spark, tiny_folder, routed):
+    build, _ = routed
+    places = spark.read.parquet(f"{tiny_folder}/places.parquet")
+    got = {r["vertex_id"]: r for r in routing.nearest_facilities(places, build, "grocery_store").collect()}
+    facilities = snap_to_nearest(routing.places_of_category(places, "grocery_store", network.DEFAULT_EXTENT),
+                                 build.table(spark, "vertices"), "place_id").collect()
+    backward, best = defaultdict(list), {}
+    for r in arcs_from_edges(build.table(spark, "edges")).collect():
+        backward[r["dst"]].append((r["src"], r["cost"]))
+    for f in facilities:
+        for v, d in _dijkstra(backward, f["vertex_id"]).items():
+            best.setdefault(v, []).append((d, f["place_id"]))
+    assert best and len(got) == build.table(spark, "vertices").count()
+    for v, r in got.items():
+        if v not in best:
+            assert r["place_id"] is None and r["seconds"] is None
+            continue
+        least = min(best[v])[0]
+        assert math.isclose(r["seconds"], least, rel_tol=1e-9)
+        assert r["place_id"] == min(p for d, p in best[v] if d <= least * (1 + 1e-9))
 
 
 def _pointer_steps(spark, edges_rows, request):

@@ -97,3 +97,21 @@ def test_rows_as_json_keeps_nulls_and_hex_geometry(spark):
     assert doc["subclass"] is None and doc["road_surface"] is None
     assert doc["geometry"] == wkb_line([(0.0, 0.0), (0.01, 0.0)]).hex()
     assert doc["connectors"] == [{"connector_id": "a", "at": 0.0}, {"connector_id": "b", "at": 1.0}]
+
+
+def test_change_log_names_the_attributes_that_differ(spark):
+    line, ends = [(0.0, 0.0), (0.01, 0.0)], [("a", 0.0), ("b", 1.0)]
+    first = segment("s", line, "residential", ends, name="Elm", version=1)
+    other_order = list(segment("s", line, "residential", ends, name="Elm", version=3))
+    other_order[1] = wkb_line(line, big_endian=True)
+    renamed = segment("s", line, "primary", ends, name="elm", speed=(30, "mph"), version=4)
+    no_names = list(segment("s", line, "primary", [], speed=(30, "mph"), version=7))
+    no_names[7] = None
+    broken = list(segment("b", line, "primary", ends, version=1))
+    broken[1] = b"broken"
+    mended = segment("b", line, "primary", ends, version=2)
+    rows = [renamed, first, tuple(no_names), tuple(other_order), first, renamed, tuple(broken), mended,
+            segment("only", line, "primary", ends)]
+    got = {tuple(r) for r in segments.change_log(_frame(spark, rows)).collect()}
+    assert got == {("s", 4, 3, "class"), ("s", 4, 3, "names"), ("s", 4, 3, "speed_limits"),
+                   ("s", 7, 4, "names"), ("s", 7, 4, "connectors"), ("b", 2, 1, "geometry")}
