@@ -107,6 +107,18 @@ def decode_wkb(col: str | Column) -> Column:
     return _decode_udf(F.col(col) if isinstance(col, str) else col)
 
 
+_NUMBER = r"([-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?)"
+_WKT_POINT = rf"[(,]\s*{_NUMBER}\s+{_NUMBER}"
+
+
+def wkt_envelope(text: str | Column) -> Column:
+    """WKT text -> struct<xmin, ymin, xmax, ymax> around its points; NULL fields without points."""
+    col = F.col(text) if isinstance(text, str) else text
+    x, y = (F.regexp_extract_all(col, F.lit(_WKT_POINT), F.lit(n)).cast("array<double>") for n in (1, 2))
+    return F.struct(F.array_min(x).alias("xmin"), F.array_min(y).alias("ymin"),
+                    F.array_max(x).alias("xmax"), F.array_max(y).alias("ymax"))
+
+
 def xs(points: str | Column) -> Column:
     p = F.col(points) if isinstance(points, str) else points
     return F.transform(p, lambda q: q["x"])
