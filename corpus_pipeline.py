@@ -13,7 +13,7 @@ from cairn.llm.benchmark_leaks import benchmark_leaks
 from cairn.llm.language import UNKNOWN, identify_language, learn_languages
 from cairn.llm.mixture import mix_documents
 from cairn.llm.near_duplicates import near_duplicates
-from cairn.llm.repeated_lines import LEAST_WORDS, remove_repeated_lines
+from cairn.llm.repeated_lines import remove_repeated_lines
 from cairn.llm.staging import Staging
 
 FOREIGN_CHARS, FOREIGN_SCORE = 200, 0.3
@@ -30,10 +30,9 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines that an earlier document has. A document that lost lines and has no line of
-    some length left goes altogether."""
-    left = F.exists(F.split("text", "\n"),
-                    lambda line: F.size(F.split(F.trim(line), r"\s+")) >= LEAST_WORDS)
+    """Take out lines that an earlier document has. A document that lost lines and has nothing but
+    white space left goes altogether."""
+    left = F.col("text").rlike(r"[^ \t-\r]")
     return remove_repeated_lines(spark, docs).where((F.col("lines_removed") == 0) | left) \
         .withColumn("n_chars", F.when(F.col("lines_removed") == 0, F.col("n_chars"))
                     .otherwise(F.length("text"))).select(docs.columns)

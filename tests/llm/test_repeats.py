@@ -6,6 +6,7 @@ import random
 
 from cairn.llm.repeated_lines import remove_repeated_lines
 from cairn.llm.repeated_passages import repeated_passages
+from corpus_pipeline import fresh_lines
 from tests.llm.conftest import COLUMNS, sentence
 
 
@@ -43,6 +44,13 @@ def test_lines_within_one_edit_of_an_earlier_one_go(spark):
     assert {r.doc_id: r.text for r in found} == expected
 
 
+def test_documents_with_a_short_line_of_their_own_stay(spark):
+    shared = "one line that both of them have"
+    rows = [(1, shared, "en", "a", 31), (2, f"{shared}\nA short one.", "en", "a", 44), (3, f"{shared}\n \t", "en", "a", 34)]
+    found = fresh_lines(spark, spark.createDataFrame(rows, COLUMNS), "").collect()
+    assert {r.doc_id: (r.text, r.n_chars) for r in found} == {1: (shared, 31), 2: ("A short one.", 12)}
+
+
 def test_lines_of_odd_rows(spark, odd_documents, odd_rows, no_documents):
     clash = odd_documents.withColumnRenamed("n_chars", "lines_removed")
     found = remove_repeated_lines(spark, clash).collect()
