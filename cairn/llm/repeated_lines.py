@@ -1,7 +1,7 @@
 """Removal of lines that repeat an earlier line, up to one changed, added or missing word.
 
-Equal lines are folded first. Every other line emits the hashes of all its variants with one
-word left out; lines that meet in a variant are compared, and the later one goes. Two lines one
+Equal lines of any length are folded first. Every other line of some length emits the hashes of all
+its variants with one word left out; lines that meet in a variant are compared, and the later one goes. Two lines one
 edit apart always share their first or their last half, so only lines that share a half with
 another one emit variants.
 """
@@ -41,18 +41,17 @@ def _line_keys(least_words: int):
             for low, high in row_slices(utf8(batch["text"])[1]):
                 part = batch.slice(low, high - low)
                 found = words(part["text"], lower=False)
-                row, number, first, end = (x[:] for x in _lines(found))
-                long = end - first >= least_words
-                row, number, first, end = row[long], number[long], first[long], end[long]
-                halves = []
-                for half in ((end - first) // 2, (end - first - 1) // 2):
-                    halves += [hash_runs(found.hashes, first, first + half) ^ _FIRST_HALF,
-                               hash_runs(found.hashes, end - half, end) ^ _LAST_HALF]
-                flat = np.stack(halves, axis=1).view(np.int64).ravel() if len(row) else []
+                row, number, first, end = _lines(found)
+                long = end - first >= max(3, least_words)  # shorter ones have an empty half
+                begin, stop, halves = first[long], end[long], []
+                for half in ((stop - begin) // 2, (stop - begin - 1) // 2):
+                    halves += [hash_runs(found.hashes, begin, begin + half) ^ _FIRST_HALF,
+                               hash_runs(found.hashes, stop - half, stop) ^ _LAST_HALF]
+                flat = np.stack(halves, axis=1).view(np.int64).ravel()
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"].take(pa.array(row)), pa.array(number, pa.int32()),
                      pa.array(hash_runs(found.hashes, first, end).view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(np.arange(len(row) + 1) * 4, pa.int32()),
+                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(long) * 4), pa.int32()),
                                               pa.array(flat, pa.int64()))],
                     ["doc_id", "line", "key", "halves"])
     return keys
@@ -131,7 +130,8 @@ def repeated_lines(documents: DataFrame, staging: Staging,
     """The lines that repeat an earlier one, as ``(doc_id, line)`` with lines counted from 0.
 
     Earlier means a smaller doc_id, or a smaller number in the same text. Words are compared as
-    written. Lines of fewer than ``least_words`` words never count as repeats.
+    written. Lines of fewer than ``least_words`` words only repeat lines equal to them, and lines
+    without words repeat none.
     """
     texts = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
     id_type = texts.schema["doc_id"].dataType.simpleString()

@@ -35,15 +35,21 @@ def test_lines_within_one_edit_of_an_earlier_one_go(spark):
         kept = []
         for line in text.split("\n"):
             words = line.split()
-            if len(words) < 5 or not any(one_edit(words, x) for x in earlier):
+            if not any(words == x or min(len(words), len(x)) >= 5 and one_edit(words, x) for x in earlier):
                 kept.append(line)
-            if len(words) >= 5:
-                earlier.append(words)
+            earlier.append(words)
         expected[k] = "\n".join(kept)
     found = remove_repeated_lines(spark, spark.createDataFrame(rows, COLUMNS).repartition(5)).collect()
     assert {r.doc_id: r.text for r in found} == expected
 
 
+def test_short_lines_and_lines_without_spaces_go_when_repeated(spark):
+    rows = [(1, "All rights reserved.\n\n床前明月光\nfirst", "en", "a", 1),
+            (2, "All rights reserved.\n\n床前明月光\nAll rights kept.", "en", "a", 1)]
+    found = remove_repeated_lines(spark, spark.createDataFrame(rows, COLUMNS)).collect()
+    assert {r.doc_id: (r.text, r.lines_removed) for r in found} == {1: (rows[0][1], 0), 2: ("\nAll rights kept.", 2)}
+
+
 def test_documents_with_a_short_line_of_their_own_stay(spark):
     shared = "one line that both of them have"
     rows = [(1, shared, "en", "a", 31), (2, f"{shared}\nA short one.", "en", "a", 44), (3, f"{shared}\n \t", "en", "a", 34)]
