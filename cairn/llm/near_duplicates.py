@@ -8,7 +8,8 @@ below ``miss``. The rest are confirmed on the full sets.
 
 No group is expanded into all its pairs. Each band bucket first tests its members against one
 of them. Only buckets that still hold several components are looked at again: members outside
-the bucket's largest component are the queries, and the bucket is searched for them in blocks.
+the bucket's largest component are the queries, and blocks of them are looked for in blocks of the
+bucket.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm.components import connected_components
@@ -180,6 +181,41 @@ def _search_block(percent: int, least: np.ndarray):
     return search
 
 
+def search_blocks(placed: DataFrame, sets: DataFrame, signs: DataFrame) -> DataFrame:
+    """What each search of a bucket with several components reads.
+
+    ``placed`` has ``bucket``, ``node`` and ``component``. A bucket's queries and its targets are
+    both cut into blocks of about ``BLOCK_BYTES``, and each block of queries meets each block of
+    targets, so that no search grows with the bucket."""
+    shares = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    mixed = shares.groupBy("bucket").agg(
+        F.count("*").alias("parts"), F.max_by("component", F.struct("n", "component")).alias("largest")) \
+        .where("parts > 1").drop("parts")
+    members = placed.join(mixed, "bucket").withColumn("outside", F.col("component") != F.col("largest"))
+
+    def blocks(size) -> Column:
+        return F.ceil(F.sum(size) / BLOCK_BYTES).cast("int")
+
+    size = F.col("bytes") + 4 * BANDS * BAND_ROWS
+    weights = members.join(sets.select("node", F.length("shingles").alias("bytes")), "node") \
+        .groupBy("bucket").agg(blocks(F.when(F.col("outside"), size)).alias("queries"), blocks(size).alias("targets"))
+
+    def cell(query, target) -> Column:
+        return F.struct(query.cast("int").alias("query_block"), target.cast("int").alias("target_block"))
+
+    as_query, as_target = F.col("as_query"), F.col("as_target")
+    searched = F.transform(F.sequence(F.lit(0), F.col("targets") - 1), lambda k: cell(as_query, k))
+    offered = F.transform(F.sequence(F.lit(0), F.col("queries") - 1), lambda k: cell(k, as_target))
+    return members.join(weights, "bucket").withColumns({
+        "as_query": F.pmod(F.xxhash64("node", F.lit(1)), F.col("queries")),
+        "as_target": F.pmod(F.xxhash64("node"), F.col("targets"))}) \
+        .withColumn("cell", F.explode(F.when(F.col("outside"), F.array_union(searched, offered)).otherwise(offered))) \
+        .select("bucket", "cell.*", "node", "component",
+                (F.col("outside") & (F.col("cell.query_block") == as_query)).alias("is_query"),
+                (F.col("cell.target_block") == as_target).alias("is_target")) \
+        .join(sets, "node").join(signs, "node")
+
+
 def near_duplicates(spark: SparkSession, documents: DataFrame, percent: int = 75,
                     miss: float = 1e-4) -> DataFrame:
     """Group documents whose sets of five-word shingles are alike.
@@ -227,22 +263,7 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, percent: int = 75
 
     placed = staging.save(members.drop("hub").join(parts, "node", "left")
                           .withColumn("component", F.coalesce("component", "node")))
-    shares = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    mixed = shares.groupBy("bucket").agg(
-        F.count("*").alias("parts"), F.max_by("component", F.struct("n", "component")).alias("largest")) \
-        .where("parts > 1").drop("parts")
-    rows = placed.join(mixed, "bucket").join(sets, "node").join(signs, "node")
-    weights = placed.join(mixed, "bucket").join(
-        sets.select("node", F.length("shingles").alias("bytes")), "node") \
-        .groupBy("bucket").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    outside = F.col("component") != F.col("largest")
-    blocks = rows.join(weights, "bucket").withColumn("own", own).withColumn("is_query", outside) \
-        .withColumn("block", F.explode(F.when(outside, F.sequence(F.lit(0), F.col("blocks") - 1))
-                                       .otherwise(F.array("own")))) \
-        .withColumn("is_target", F.col("block") == F.col("own")) \
-        .select("bucket", "block", "node", "component", "is_query", "is_target", "signature", "shingles")
-    more = blocks.groupBy("bucket", "block").applyInArrow(
+    more = search_blocks(placed, sets, signs).groupBy("bucket", "query_block", "target_block").applyInArrow(
         _search_block(percent, least), "a long, b long")
     final = connected_components(links.unionByName(more), staging)
 

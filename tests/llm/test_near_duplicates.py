@@ -5,7 +5,10 @@ from __future__ import annotations
 import re
 from itertools import combinations
 
-from cairn.llm.near_duplicates import near_duplicates
+from pyspark.sql import functions as F
+
+from cairn.llm import near_duplicates as module
+from cairn.llm.near_duplicates import near_duplicates, search_blocks
 
 
 def shingles(text: str | None) -> frozenset:
@@ -45,5 +48,22 @@ def test_groups_of_the_small_tables(spark, small_folder):
     check(spark, documents, [(r.doc_id, r.text) for r in documents.select("doc_id", "text").collect()])
 
 
+def test_searches_stay_small_in_a_bucket_of_many_components(spark, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK_BYTES", 100_000)
+    nodes = spark.range(300).select(F.col("id").alias("node"))
+    placed = nodes.select(F.lit(1).alias("bucket"), "node", F.col("node").alias("component"))
+    sets = nodes.withColumn("shingles", F.repeat(F.lit("x"), F.lit(4000)).cast("binary"))
+    blocks = search_blocks(placed, sets, nodes.withColumn("signature", F.lit(b"")))
+    group = blocks.groupBy("query_block", "target_block").agg(F.sum(F.length("shingles")).alias("bytes"))
+    assert group.agg(F.max("bytes")).first()[0] < 400_000
+    pairs = blocks.where("is_query").alias("q").join(blocks.where("is_target").alias("t"), ["query_block", "target_block"])
+    assert pairs.where("q.node <> t.node").count() == 299 * 299
+
+
+def test_groups_do_not_depend_on_the_block_size(spark, odd_documents, odd_rows, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK_BYTES", 2_000)
+    check(spark, odd_documents, [(r[0], r[1]) for r in odd_rows])
+
+
 def test_no_documents(spark, no_documents):
     assert near_duplicates(spark, no_documents).count() == 0
