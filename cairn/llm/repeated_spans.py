@@ -17,6 +17,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -76,7 +77,7 @@ def _edges(size: int):
             start, text, chosen, _ = _chosen(found, size)
             places = part["places"]
             wanted = np.zeros(len(found.hashes) + 1, bool)
-            at = found.first[:-1][pa.compute.list_parent_indices(places).to_numpy()] + places.flatten().to_numpy()
+            at = found.first[:-1][pc.list_parent_indices(places).to_numpy()] + places.flatten().to_numpy()
             wanted[at[at < len(wanted)]] = True
             some = wanted[chosen]
             start, text = start[some], text[some]
@@ -123,23 +124,55 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "text"])
 
 
+def _sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where sorted edges come first, the last document that has them, and fingerprints of their
+    places. Edges of one document only are left out, unless a batch ends in them."""
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch])
+        rows = rows if last is None else pa.concat_tables([last, rows])
+        # A repeated row of documents repeats its places, too; they count once.
+        place, edge = rows["here"].to_numpy(), rows["edge"].to_numpy()
+        new = np.append(last is None, (place[1:] != place[:-1]) | (edge[1:] != edge[:-1]))
+        last, rows = rows.slice(len(rows) - 1), rows.filter(pa.array(new))
+        if not len(rows):
+            continue
+        edge = rows["edge"].to_numpy()
+        first = np.flatnonzero(np.append(True, edge[1:] != edge[:-1]))
+        end = np.append(first[1:], len(edge)) - 1
+        heads, tails = rows.take(pa.array(first)), rows["doc_id"].take(pa.array(end))
+        inner = np.ones(len(first), bool)
+        inner[[0, -1]] = False
+        several = pc.not_equal(heads["doc_id"], tails).to_numpy()
+        prints = [pa.array(np.bitwise_xor.reduceat(rows[c].to_numpy(), first)) for c in ("here", "before")]
+        yield from pa.table([heads["edge"], heads["doc_id"], heads["place"], tails, *prints],
+                            ["edge", "doc_id", "place", "last_id", "here", "before"]) \
+            .filter(pa.array(several | ~inner)).combine_chunks().to_batches()
+
+
 def shared_paths(edges: DataFrame, size: int = SIZE) -> DataFrame:
     """Compact ``edges (edge, doc_id, place)`` that several documents have into unbranched paths.
 
     One row per path: its first ``edge``, its source ``source_id``, ``place`` and length ``n_words``.
     Two edges follow each other on a path if they do so at the source, and if the places of the
-    first, moved on by one word, are just those of the second: sums of place hashes tell."""
-    def fingerprint(place):
-        return F.sum(F.xxhash64("doc_id", place).cast("decimal(38,0)"))
-
-    sources = edges.groupBy("edge").agg(
-        F.min(F.struct("doc_id", "place")).alias("source"), F.max("doc_id").alias("last_id"),
-        fingerprint(F.col("place")).alias("here"), fingerprint(F.col("place") - 1).alias("before")) \
+    first, moved on by one word, are just those of the second: fingerprints of the places tell.
+
+    The edges are sorted in ranges that may split an edge's rows, so that one which most documents
+    have is summed up in several tasks."""
+    order, kind = ["edge", "doc_id", "place"], edges.schema["doc_id"].dataType.simpleString()
+    parts = edges.repartitionByRange(*order).sortWithinPartitions(*order) \
+        .withColumns({"here": F.xxhash64("doc_id", "place"), "before": F.xxhash64("doc_id", F.col("place") - 1)}) \
+        .mapInArrow(_sources, f"edge long, doc_id {kind}, place int, last_id {kind}, here long, before long")
+    sources = parts.groupBy("edge").agg(
+        F.min(F.struct("doc_id", "place")).alias("source"), F.max("last_id").alias("last_id"),
+        F.bit_xor("here").alias("here"), F.bit_xor("before").alias("before")) \
         .where("source.doc_id < last_id").select("edge", "source.*", "here", "before")
-    order = Window.partitionBy("doc_id").orderBy("place")
-    follows = (F.lag("place").over(order) == F.col("place") - 1) & (F.lag("here").over(order) == F.col("before"))
+    along = Window.partitionBy("doc_id").orderBy("place")
+    follows = (F.lag("place").over(along) == F.col("place") - 1) & (F.lag("here").over(along) == F.col("before"))
     return sources.withColumn("begins", (~F.coalesce(follows, F.lit(False))).cast("int")) \
-        .withColumn("path", F.sum("begins").over(order)) \
+        .withColumn("path", F.sum("begins").over(along)) \
         .groupBy(F.col("doc_id").alias("source_id"), "path") \
         .agg(F.min_by("edge", "place").alias("edge"), F.min("place").alias("place"),
              (F.count("*") + size - 1).cast("int").alias("n_words")).drop("path")
@@ -156,7 +189,7 @@ def remove_repeated_spans(spark: SparkSession, documents: DataFrame, size: int =
     that only repeat within one document. Repeated rows, having equal ids, are treated alike. Rows
     with a null doc_id stay whole and take out nothing. An empty table gives an empty result.
     """
-    staging, texts = Staging(spark, "repeated-spans"), documents.select("doc_id", "text")
+    staging, texts = Staging(spark, "repeated-spans", free_shuffles=True), documents.select("doc_id", "text")
     known = texts.where("doc_id is not null and text is not null")
     kind = texts.schema["doc_id"].dataType.simpleString()
     seeds = staging.save(known.mapInArrow(_seeds(size), f"seed long, doc_id {kind}, place int"))
@@ -172,9 +205,10 @@ def remove_repeated_spans(spark: SparkSession, documents: DataFrame, size: int =
         .agg(F.collect_list(F.struct("edge", "place", "n_words")).alias("paths"))
     digests = touched.select("doc_id", "text").join(at_source, "doc_id") \
         .mapInArrow(_digests, "edge long, digest binary").distinct()
-    spans = edges.join(paths.select("edge", "source_id", "n_words").join(digests, "edge"), "edge") \
-        .where("doc_id > source_id").groupBy("doc_id") \
-        .agg(F.collect_set(F.struct("place", "n_words", "digest")).alias("spans"))
+    spans = staging.save(
+        edges.join(paths.select("edge", "source_id", "n_words").join(digests, "edge"), "edge")
+        .where("doc_id > source_id").groupBy("doc_id")
+        .agg(F.collect_set(F.struct("place", "n_words", "digest")).alias("spans")))
     return texts.join(spans, "doc_id", "left").mapInArrow(
         _cut, f"doc_id {kind}, n_words long, n_removed long, text string")
 

@@ -6,18 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cairn.session import fresh_dir
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Staging:
     """Writes a job's intermediate tables, so that they are computed once and survive the
     loss of an executor. The folder is new for each job and stays until the checkpoint
-    folder is cleaned, since the job's result may still read from it."""
+    folder is cleaned, since the job's result may still read from it. With ``free_shuffles``, Spark
+    deletes the shuffle files behind a table as soon as it is written."""
 
-    def __init__(self, spark: SparkSession, job: str):
+    def __init__(self, spark: SparkSession, job: str, free_shuffles: bool = False):
         self.spark, self.root, self.tables = spark, fresh_dir(spark, job), 0
+        self.free_shuffles = free_shuffles
 
     def save(self, frame: DataFrame) -> DataFrame:
         """Write a table and return it as read back."""
         self.tables += 1
         path = f"{self.root}/table-{self.tables:03d}"
-        frame.write.parquet(path)
+        before = self.spark.conf.get(FREE_SHUFFLES, "false")
+        self.spark.conf.set(FREE_SHUFFLES, str(self.free_shuffles or before == "true").lower())
+        try:
+            frame.write.parquet(path)
+        finally:
+            self.spark.conf.set(FREE_SHUFFLES, before)
         return self.spark.read.schema(frame.schema).parquet(path)
