@@ -309,19 +309,16 @@ def search_to_targets(arcs: DataFrame, targets: DataFrame, origins: DataFrame |
     raise RuntimeError(f"shortest-path search did not converge within {max_rounds} rounds")
 
 
-def walk_pointers(labels: DataFrame, requests: DataFrame, arcs: DataFrame) -> DataFrame:
-    """Per-step rows of each request's path from the successor pointers, by pointer doubling.
-
-    Jump tables give, for every label, the vertex 2^k arcs ahead (the target
-    absorbs). Each request's whole path then starts as one span of 2^K arcs
-    from its origin and is halved K times with an equi-join on the jump table
-    of that level, so rounds grow with the logarithm of the path length and
-    every row is a step that exists. Returns the same rows as
-    :func:`path_steps`.
+def unfold_pointers(labels: DataFrame, requests: DataFrame) -> DataFrame:
+    """The vertices on each request's path to its target, by pointer doubling.
+
+    ``labels`` has ``target, vertex, hops, next_vertex``, and ``requests`` has ``request_id,
+    origin, target`` with a path for each. Jump tables give, for every label, the vertex 2^k arcs
+    ahead (the target absorbs). Each request's whole path then starts as one span of 2^K arcs
+    from its origin and is halved K times with an equi-join on the jump table of that level, so
+    rounds grow with the logarithm of the path length and every row is a step that exists. Returns
+    ``(request_id, target, vertex, seq)`` without the target's own row.
     """
-    spark = labels.sparkSession
-    found = requests.where(F.col("origin") != F.col("target")).join(
-        labels.select("target", F.col("vertex").alias("origin")), ["origin", "target"])
     longest = labels.agg(F.max("hops")).first()[0] or 0
     levels = max(1, int(longest).bit_length())
     jump = labels.select("target", "vertex", F.coalesce("next_vertex", "vertex").alias("ahead"))
@@ -334,8 +331,8 @@ def walk_pointers(labels: DataFrame, requests: DataFrame, arcs: DataFrame) -> Da
         nxt = first.join(second, (F.col("target") == F.col("t2")) & (F.col("mid") == F.col("mid2"))
                          ).select("target", "vertex", F.col("far").alias("ahead"))
         jumps.append(nxt.checkpoint(eager=True))
-    spans = found.select("request_id", "target", F.col("origin").alias("vertex"),
-                         F.lit(1).alias("seq")).checkpoint(eager=True)
+    spans = requests.where(F.col("origin") != F.col("target")).select(
+        "request_id", "target", F.col("origin").alias("vertex"), F.lit(1).alias("seq")).checkpoint(eager=True)
     for level in range(levels - 1, -1, -1):
         half = jumps[level].select(F.col("target").alias("h_target"), F.col("vertex").alias("h_from"),
                                    F.col("ahead").alias("h_ahead"))
@@ -345,22 +342,35 @@ def walk_pointers(labels: DataFrame, requests: DataFrame, arcs: DataFrame) -> Da
             (F.col("seq") + F.lit(1 << level)).alias("seq"))
         spans = spans.unionByName(stepped.where(F.col("vertex") != F.col("target"))).checkpoint(
             eager=True)
-    pointers = labels.select("target", "vertex", "next_edge")
-    steps = spans.join(pointers, ["target", "vertex"]).select(
-        "request_id", F.col("seq").cast("int").alias("seq"), F.col("vertex").alias("node"),
-        F.col("next_edge").alias("edge"))
+    return spans
+
+
+def costed_steps(steps: DataFrame, requests: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Add costs to ``steps (request_id, seq, node, edge)`` and a last row at each target."""
     costs = arcs.select(F.col("edge"), F.col("src").alias("node"), F.col("cost").alias("cost"))
     steps = steps.join(costs, ["edge", "node"])
     w = Window.partitionBy("request_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     steps = steps.withColumn("agg_cost", F.coalesce(F.sum("cost").over(w), F.lit(0.0)))
     ends = steps.groupBy("request_id").agg(
         F.max("seq").alias("k"), F.max_by(F.col("agg_cost") + F.col("cost"), "seq").alias("total"))
-    last = ends.join(found.select("request_id", "target"), "request_id").select(
+    last = ends.join(requests.select("request_id", "target"), "request_id").select(
         "request_id", (F.col("k") + 1).cast("int").alias("seq"), F.col("target").alias("node"),
         F.lit(-1).cast("long").alias("edge"), F.lit(0.0).alias("cost"), F.col("total").alias("agg_cost"))
     return steps.select("request_id", "seq", "node", "edge", "cost", "agg_cost").unionByName(last)
 
 
+def walk_pointers(labels: DataFrame, requests: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Per-step rows of each request's path from the successor pointers.
+
+    Returns the same rows as :func:`path_steps`."""
+    found = requests.where(F.col("origin") != F.col("target")).join(
+        labels.select("target", F.col("vertex").alias("origin")), ["origin", "target"])
+    steps = unfold_pointers(labels, found).join(labels.select("target", "vertex", "next_edge"), ["target", "vertex"]) \
+        .select("request_id", F.col("seq").cast("int").alias("seq"), F.col("vertex").alias("node"),
+                F.col("next_edge").alias("edge"))
+    return costed_steps(steps, found, arcs)
+
+
 def nearest_sources(arcs: DataFrame, sources: DataFrame, rel_tol: float = 1e-9,
                     steps_per_round: int = 4, max_rounds: int | None = None) -> DataFrame:
     """For every vertex that can reach a source, the source with the least path cost towards it.

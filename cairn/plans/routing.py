@@ -1,13 +1,15 @@
 """Routing whole tables of trips over a built road network.
 
-Trips are snapped to their nearest network vertices, one distributed search runs
-into every distinct destination vertex (pruned once all of that destination's
-origins are settled), and the best paths are turned into per-step rows, travel
-times, GeoJSON lines, street-by-street directions and edge loads.
+Trips are snapped to their nearest network vertices, and a table of hub labels,
+made once per network, gives the best route of all of them by a join. Where several
+routes are equally good, a search into those destinations compares their edges. The
+routes are turned into per-step rows, travel times, GeoJSON lines, street-by-street
+directions and edge loads.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 from dataclasses import dataclass
 
@@ -15,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions import geometry as geo
-from cairn.operators.graph import (arcs_from_edges, nearest_sources, search, search_to_targets,
+from cairn.operators.graph import (arcs_from_edges, costed_steps, nearest_sources, search, search_to_targets,
                                    strongly_connected, walk_pointers)
+from cairn.operators.hub_labels import best_by_hub, best_parallel, hub_labels, steps_by_hub
 from cairn.operators.spatial import Extent, snap_to_nearest
 from cairn.plans.network import DEFAULT_EXTENT, NetworkBuild, network_for
-from cairn.session import fresh_dir
+from cairn.session import checkpoint_root, fresh_dir
 from cairn.sources import storage
 from cairn.sources.tables import read_table, table_path
 
@@ -57,6 +60,9 @@ def snap_places(places: DataFrame, vertices: DataFrame) -> DataFrame:
     return snapped.select("place_id", "vertex_id", F.col("distance").alias("distance_deg"))
 
 
+STEPS = "request_id long, seq int, node long, edge long, cost double, agg_cost double"
+
+
 @dataclass(frozen=True)
 class TripRoutes:
     """Written results of routing one trips table over one network build."""
@@ -68,67 +74,90 @@ class TripRoutes:
         return spark.read.parquet(os.path.join(self.folder, name))
 
 
-def route_trips(spark: SparkSession, trips: DataFrame, network: NetworkBuild,
-                work_dir: str | None = None, with_paths: bool = True) -> TripRoutes:
-    """Snap, search and expand the best path of every trip; writes ``ends`` and ``steps``.
+def network_labels(spark: SparkSession, network: NetworkBuild, folder: str | None = None) -> DataFrame:
+    """The hub labels of a network, made once and kept beside it or in ``folder``."""
+    folder = folder or network.path("hub_labels")
+    if not storage.is_complete(spark, f"{folder}/labels"):
+        edges = network.table(spark, "edges")
+        arcs = best_parallel(arcs_from_edges(edges).join(
+            edges.select(F.col("edge_id").alias("edge"), "length"), "edge"))
+        hub_labels(network.table(spark, "vertices"), arcs, work_dir=f"{folder}/search") \
+            .write.mode("overwrite").parquet(f"{folder}/labels")
+    return spark.read.parquet(f"{folder}/labels")
+
 
-    Both results are written below ``work_dir``; a rerun over the same folder
-    reuses whatever a stopped run had completed (and the search resumes from its
-    last saved round).
+def route_trips(spark: SparkSession, trips: DataFrame, network: NetworkBuild, work_dir: str | None = None,
+                results: str = "steps", labels_dir: str | None = None) -> TripRoutes:
+    """Snap, search and expand the best path of every trip.
 
-    One backward search runs per distinct destination, keeping a fixed-size
-    successor pointer per label, and paths are unfolded by pointer doubling.
+    Writes up to the table named by ``results``: ``ends`` (the snapped trips), ``best`` (totals of
+    each best route) with ``compared`` (steps of those that had equally good rivals), and ``steps``
+    (the steps of all). A rerun over the same ``work_dir`` and ``labels_dir`` reuses whatever a
+    stopped run had completed, and the search goes on from its last complete round.
     """
     folder = work_dir or fresh_dir(spark, "routes")
-    vertices = network.table(spark, "vertices")
     arcs = arcs_from_edges(network.table(spark, "edges"))
-    ends_path = os.path.join(folder, "ends")
-    if not storage.is_complete(spark, ends_path):
-        snap_trip_ends(trips, vertices).write.mode("overwrite").parquet(ends_path)
-    ends = spark.read.parquet(ends_path)
-    requests = ends.where(
-        F.col("origin_vertex_id").isNotNull() & F.col("dest_vertex_id").isNotNull()
-        & (F.col("origin_vertex_id") != F.col("dest_vertex_id"))
-    ).select("request_id", F.col("origin_vertex_id").alias("origin"),
-             F.col("dest_vertex_id").alias("target"))
-    steps_path = os.path.join(folder, "steps")
-    if with_paths and not storage.is_complete(spark, steps_path):
-        labels = search_to_targets(arcs, requests.select("target"), requests.select("target", "origin"),
-                                   work_dir=os.path.join(folder, "search"))
-        steps = walk_pointers(labels, requests, arcs)
-        steps.write.mode("overwrite").parquet(steps_path)
-    return TripRoutes(network, folder)
-
-
-_ROUTES: dict[tuple, TripRoutes] = {}
+    routes = TripRoutes(network, folder)
+
+    def missing(name: str) -> bool:
+        return not storage.is_complete(spark, os.path.join(folder, name))
+
+    def save(name: str, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(os.path.join(folder, name))
+
+    if missing("ends"):
+        save("ends", snap_trip_ends(trips, network.table(spark, "vertices")))
+    if results == "ends":
+        return routes
+    if missing("compared"):
+        requests = routes.table(spark, "ends").where("origin_vertex_id <> dest_vertex_id").select(
+            "request_id", F.col("origin_vertex_id").alias("origin"), F.col("dest_vertex_id").alias("target"))
+        save("best", best_by_hub(network_labels(spark, network, labels_dir), requests))
+        tied = routes.table(spark, "best").where("tied").select("request_id", "origin", "target")
+        if tied.isEmpty():
+            save("compared", spark.createDataFrame([], STEPS))
+        else:
+            pointers = search_to_targets(arcs, tied.select("target"), tied.select("target", "origin"),
+                                         work_dir=os.path.join(folder, "search"))
+            save("compared", walk_pointers(pointers, tied, arcs))
+    if results == "steps" and missing("steps"):
+        clear = routes.table(spark, "best").where("not tied")
+        steps = costed_steps(steps_by_hub(network_labels(spark, network, labels_dir), clear), clear, arcs)
+        save("steps", steps.unionByName(routes.table(spark, "compared")))
+    return routes
 
 
 def routes_for(spark: SparkSession, folder: str, extent: Extent = DEFAULT_EXTENT,
-               with_paths: bool = True) -> TripRoutes:
-    """Routes of the trips in ``folder`` over the network for ``extent``, computed once per session."""
+               results: str = "steps") -> TripRoutes:
+    """Routes of the trips in ``folder`` over the network for ``extent``.
+
+    The work folders are named by a digest of the input files and the extent, so a later session
+    with the same checkpoint folder goes on where a stopped one ended."""
     network = network_for(spark, folder, extent)
-    key = (spark.sparkContext.applicationId, storage.version_of(spark, table_path(folder, "trips")), extent,
-           network.folder)
-    routes = _ROUTES.get(key)
-    work_dir = routes.folder if routes is not None else None
-    routes = route_trips(spark, read_table(spark, folder, "trips"), network, work_dir, with_paths)
-    _ROUTES[key] = routes
-    return routes
+    roads = (storage.version_of(spark, table_path(folder, "segments")), extent)
+    trips = (storage.version_of(spark, table_path(folder, "trips")), *roads)
+    labels_dir, work_dir = (
+        os.path.join(checkpoint_root(spark), f"{name}-{hashlib.sha256(repr(key).encode()).hexdigest()[:16]}")
+        for name, key in (("hub-labels", roads), ("routes", trips)))
+    return route_trips(spark, read_table(spark, folder, "trips"), network, work_dir, results, labels_dir)
 
 
-def travel_times(ends: DataFrame, steps: DataFrame, edges: DataFrame) -> DataFrame:
-    """Seconds, metres and edge count of every request's best route."""
+def step_totals(steps: DataFrame, edges: DataFrame) -> DataFrame:
+    """Seconds, metres and edge count of each routed request."""
     lengths = edges.select(F.col("edge_id").alias("edge"), "length")
-    per_request = (
+    return (
         steps.join(lengths, "edge", "left")
         .groupBy("request_id")
         .agg(F.max("agg_cost").alias("seconds"),
              F.sum(F.when(F.col("edge") >= 0, F.col("length"))).alias("metres"),
              F.count_if(F.col("edge") >= 0).cast("int").alias("edges"))
     )
+
+
+def with_totals(ends: DataFrame, totals: DataFrame) -> DataFrame:
+    """All requests with their route's totals: zero if both ends are one vertex, null without a route."""
     same = F.col("origin_vertex_id") == F.col("dest_vertex_id")
-    joined = ends.join(per_request, "request_id", "left")
-    return joined.select(
+    return ends.join(totals, "request_id", "left").select(
         "request_id", "origin_vertex_id", "dest_vertex_id",
         F.when(same, F.lit(0.0)).otherwise(F.col("seconds")).alias("seconds"),
         F.when(same, F.lit(0.0)).otherwise(F.col("metres")).alias("metres"),
@@ -136,6 +165,11 @@ def travel_times(ends: DataFrame, steps: DataFrame, edges: DataFrame) -> DataFra
     )
 
 
+def travel_times(ends: DataFrame, steps: DataFrame, edges: DataFrame) -> DataFrame:
+    """Seconds, metres and edge count of every request's best route."""
+    return with_totals(ends, step_totals(steps, edges))
+
+
 def route_geojson(ends: DataFrame, steps: DataFrame, edges: DataFrame, decimals: int = 9) -> DataFrame:
     """GeoJSON MultiLineString of each request's route (edges in stored point order), or NULL."""
     lines = edges.select(
@@ -233,7 +267,7 @@ def nearest_facilities(places: DataFrame, network: NetworkBuild, category: str =
 
 
 def run_trip_endpoint_snap(spark: SparkSession, folder: str) -> DataFrame:
-    return routes_for(spark, folder, with_paths=False).table(spark, "ends")
+    return routes_for(spark, folder, results="ends").table(spark, "ends")
 
 
 def run_shortest_path_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,9 +275,11 @@ def run_shortest_path_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_trip_travel_times(spark: SparkSession, folder: str) -> DataFrame:
-    r = routes_for(spark, folder)
-    return travel_times(r.table(spark, "ends"), r.table(spark, "steps"),
-                        r.network.table(spark, "edges"))
+    r = routes_for(spark, folder, results="best")
+    clear = r.table(spark, "best").where("not tied").select(
+        "request_id", F.col("cost").alias("seconds"), F.col("length").alias("metres"), F.col("hops").alias("edges"))
+    compared = step_totals(r.table(spark, "compared"), r.network.table(spark, "edges"))
+    return with_totals(r.table(spark, "ends"), clear.unionByName(compared))
 
 
 def run_trip_routes_geojson(spark: SparkSession, folder: str) -> DataFrame:

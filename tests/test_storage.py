@@ -28,10 +28,10 @@ def test_stream_keeps_all_earlier_rows(spark, tiny_folder, tmp_path, store):
 
 def test_changed_segments_make_a_new_network(spark, small_folder, tiny_folder, tmp_path):
     target = tmp_path / "segments.parquet"
-    shutil.copy(f"{tiny_folder}/segments.parquet", target)
+    shutil.copyfile(f"{tiny_folder}/segments.parquet", target)
     first = network.run_road_segments_clip(spark, str(tmp_path)).count()
     assert network.network_for(spark, str(tmp_path)) is network.network_for(spark, f"file://{tmp_path}")
-    shutil.copy(f"{small_folder}/segments.parquet", target)
+    shutil.copyfile(f"{small_folder}/segments.parquet", target)
     assert network.run_road_segments_clip(spark, str(tmp_path)).count() > first
 
 
