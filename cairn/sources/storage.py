@@ -50,3 +50,9 @@ def version_of(spark: SparkSession, path: str) -> tuple:
     status = files.getFileStatus(where)
     parts = files.listStatus(where) if status.isDirectory() else [status]
     return tuple(sorted((p.getPath().toString(), p.getLen(), p.getModificationTime()) for p in parts))
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder; callers pass only folders that they made themselves in the same run."""
+    files, where = _open(spark, folder)
+    files.delete(where, True)

@@ -9,10 +9,10 @@ from cairn.sources.tables import Warehouse
 from tests.helpers import assert_same_rows, duckdb_over, rows_of_duck, rows_of_spark
 
 ORDERED = {"pricing_summary", "min_cost_supplier", "shipping_priority", "returned_items",
-           "large_volume_customer", "volume_shipping", "order_priority"}
+           "large_volume_customer", "order_priority"}
 #: Checked on hand-worked rows instead, in test_reports_by_hand.
 BY_HAND = {"market_share", "customer_distribution", "top_supplier", "parts_supplier",
-           "part_promotion", "waiting_suppliers"}
+           "part_promotion", "waiting_suppliers", "volume_shipping", "small_quantity_revenue"}
 WITH_SQL = [fn for fn in reports.REPORT_FUNCTIONS if fn.__name__ not in BY_HAND]
 
 

@@ -33,7 +33,7 @@ def warehouse(spark, tiny_folder):
                      for k, n, c in ((1, 20, ""), (2, 3, None), (3, 2, "Customer has Complaints"))],
         "customer": [{"c_custkey": k, "c_nationkey": n} for k, n in ((1, 3), (2, 3), (3, 20), (4, 20))],
         "part": [{"p_partkey": 1, "p_name": "forest green", "p_brand": "Brand#11", "p_size": 9,
-                  "p_type": "ECONOMY ANODIZED STEEL"},
+                  "p_type": "ECONOMY ANODIZED STEEL", "p_container": "MED BOX"},
                  {"p_partkey": 2, "p_name": "green forest", "p_brand": "Brand#45", "p_size": 9, "p_type": "PROMO TIN"},
                  {"p_partkey": 3, "p_name": "red", "p_brand": "Brand#11", "p_size": 8,
                   "p_type": "ECONOMY ANODIZED STEEL"}],
@@ -44,7 +44,7 @@ def warehouse(spark, tiny_folder):
                                            (3, 3, D(1996, 5, 1), "plain"), (4, 2, D(1996, 5, 1), "requests special"))],
         "lineitem": [line(1, 1, 1, 1, 100, D(1996, 1, 1), late=True), line(1, 1, 2, 2, 300, D(1994, 2, 1)),
                      line(2, 1, 3, 1, 50, D(1996, 3, 31)), line(2, 3, 2, 2, 150, D(1996, 4, 1), late=True),
-                     line(3, 1, 3, 1, 900, D(1995, 1, 1)), line(4, 2, 2, 1, 100, D(1996, 3, 1), late=True)],
+                     line(3, 1, 3, 1, 900, D(1995, 1, 1), quantity=1), line(4, 2, 2, 1, 100, D(1996, 3, 1), late=True)],
     }
     tables = {}
     for name in WAREHOUSE_TABLES:
@@ -54,7 +54,17 @@ def warehouse(spark, tiny_folder):
     return Warehouse(**tables)
 
 
+#: Parameters that make the reports below find something in these few rows.
+PARAMETERS = {
+    "volume_shipping": {"nation1": "CANADA", "nation2": "SAUDI ARABIA"},
+    "small_quantity_revenue": {"brand": "Brand#11", "factor": Decimal("0.5"), "years": 2.0},
+}
+
 EXPECTED = {
+    # Supplier 1 (Saudi Arabia) sent order 1 to Canada in 1996; no Canadian supplier sent any back.
+    "volume_shipping": [("SAUDI ARABIA", "CANADA", 1996, 100.0)],
+    # Part 1 has quantities 10, 10, 10 and 1: only the last is below half their mean of 7.75.
+    "small_quantity_revenue": [(450.0,)],
     # 1995: nothing of 400 from Brazil. 1996: 50 of 200; order 3 is from another region.
     "market_share": [(1995, 0.0), (1996, 0.25)],
     # Customers 1, 2 and 3 have one order that counts, customer 4 none.
@@ -73,5 +83,5 @@ EXPECTED = {
 @pytest.mark.parametrize("name", EXPECTED)
 def test_report(warehouse, name):
     found = [tuple(float(v) if isinstance(v, Decimal) else v for v in row)
-             for row in getattr(reports, name)(warehouse).collect()]
+             for row in getattr(reports, name)(warehouse, **PARAMETERS.get(name, {})).collect()]
     assert found == EXPECTED[name]
