@@ -25,7 +25,7 @@ from cairn.llm.staging import Staging
 from cairn.llm.words import Words, row_slices, utf8, windows, words
 
 SIZE = 13
-SEED_WORDS = 5
+SEED_WORDS = 7
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
@@ -198,6 +198,7 @@ def remove_repeated_spans(spark: SparkSession, documents: DataFrame, size: int =
         .mapInArrow(_shared, f"doc_id {kind}, place int") \
         .groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     touched = staging.save(known.join(places, "doc_id"))
+    staging.drop(seeds)
     edges = staging.save(touched.mapInArrow(_edges(size), f"edge long, doc_id {kind}, place int"))
 
     paths = staging.save(shared_paths(edges, size))

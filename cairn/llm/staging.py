@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cairn.session import fresh_dir
+from cairn.sources import storage
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -17,7 +18,7 @@ class Staging:
 
     def __init__(self, spark: SparkSession, job: str, free_shuffles: bool = False):
         self.spark, self.root, self.tables = spark, fresh_dir(spark, job), 0
-        self.free_shuffles = free_shuffles
+        self.free_shuffles, self.saved = free_shuffles, []
 
     def save(self, frame: DataFrame) -> DataFrame:
         """Write a table and return it as read back."""
@@ -29,4 +30,11 @@ class Staging:
             frame.write.parquet(path)
         finally:
             self.spark.conf.set(FREE_SHUFFLES, before)
-        return self.spark.read.schema(frame.schema).parquet(path)
+        self.saved.append((self.spark.read.schema(frame.schema).parquet(path), path))
+        return self.saved[-1][0]
+
+    def drop(self, frame: DataFrame) -> None:
+        """Delete a table saved here that neither the job nor its result reads any more."""
+        for saved, path in self.saved:
+            if saved is frame:
+                storage.remove(self.spark, path)
