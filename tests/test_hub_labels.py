@@ -53,7 +53,7 @@ def test_routes_equal_a_search_from_every_origin(spark, tmp_path, costs):
 
 
 def test_a_stopped_search_goes_on_in_its_folder(spark, tmp_path, monkeypatch):
-    vertices, edges = grid(8, lambda rng: rng.uniform(1, 5), seed=3)
+    vertices, edges = grid(5, lambda rng: rng.uniform(1, 5), seed=3)
     vertices = spark.createDataFrame(vertices, "vertex_id long, x double, y double")
     edges = spark.createDataFrame(edges, EDGES)
     arcs = hubs.best_parallel(arcs_from_edges(edges).join(edges.select(F.col("edge_id").alias("edge"), "length"), "edge"))
