@@ -1,4 +1,4 @@
-"""Spatial table operators: box clipping and exact nearest-vertex snapping."""
+"""Spatial table operators: box clipping, location codes and exact nearest-vertex snapping."""
 
 from __future__ import annotations
 
@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from cairn.session import checkpoint_root
 
 
+# The top of a snapping pyramid has at most (TOP_SIDE + 1)^2 cells, which every point looks at.
+TOP_SIDE = 16
+
+
 @dataclass(frozen=True)
 class Extent:
     """Axis-aligned box in degrees, borders included."""
@@ -68,75 +72,100 @@ def within_extent(df: DataFrame, extent: Extent, bbox: str = "bbox") -> DataFram
     )
 
 
-def _neighbours() -> Column:
-    """The offsets of a grid cell's 3x3 neighbourhood."""
-    return F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                     for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+def location_code(x: Column, y: Column) -> Column:
+    """A point's place on a Z-shaped curve over the globe, so that near points get near codes.
+
+    Longitude and latitude are cut into 2^24 steps each, whose bits take turns in the code. Points
+    off the globe take the code of its border; a NULL coordinate gives NULL.
+    """
+    def spread(share: Column) -> Column:
+        steps = F.least(F.greatest(F.floor(share * (1 << 24)), F.lit(0)), F.lit((1 << 24) - 1)).cast("long")
+        for shift, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
+                            (2, 0x3333333333333333), (1, 0x5555555555555555)):
+            steps = steps.bitwiseOR(F.shiftleft(steps, shift)).bitwiseAND(F.lit(mask))
+        return steps
+
+    both = spread((x + 180) / 360).bitwiseOR(F.shiftleft(spread((y + 90) / 180), 1))
+    return F.when(x.isNotNull() & y.isNotNull(), both)
+
+
+def _distance(dx: Column, dy: Column) -> Column:
+    return F.sqrt(dx ** 2 + dy ** 2)
+
+
+def _maybe_nearest(cells: Column) -> Column:
+    """The cells that may hold the vertex nearest to the point ``_px, _py``.
+
+    Every cell names one of its vertices, so the nearest vertex is no farther than the nearest of
+    those. Cells whose box begins beyond that distance are out.
+    """
+    px, py = F.col("_px"), F.col("_py")
+    reach = F.array_min(F.transform(cells, lambda c: _distance(c["one"]["x"] - px, c["one"]["y"] - py)))
+
+    def begins(c: Column) -> Column:
+        return _distance(F.greatest(c["west"] - px, px - c["east"], F.lit(0.0)),
+                         F.greatest(c["south"] - py, py - c["north"], F.lit(0.0)))
+
+    # The one-element array lets the distance be worked out once for all cells.
+    return F.transform(F.array(reach), lambda r: F.filter(cells, lambda c: begins(c) <= r))[0]
 
 
 def snap_to_nearest(points: DataFrame, vertices: DataFrame, key: str | list[str],
                     x: str = "x", y: str = "y", vertex_id: str = "vertex_id",
-                    vx: str = "x", vy: str = "y", cell: float = 0.002,
-                    max_levels: int = 48) -> DataFrame:
+                    vx: str = "x", vy: str = "y", cell: float = 0.002) -> DataFrame:
     """Nearest vertex for every point by planar distance, ties to the lowest vertex id.
 
-    Exact grid search: each point is joined with the vertices of its own and the
-    eight neighbouring grid cells (an equi-join on cell coordinates, so it is
-    shuffled by cell, never a cross join). A best match nearer than the edge of
-    that 3x3 block is final; the other points move on to a grid of twice the
-    cell size. Each level is checkpointed and the driver only sees a count.
+    Exact search down a pyramid of the grid cells that hold vertices. Each cell of one level has
+    up to 4 x 4 of the level below, down to cells of size ``cell``. A point starts with the few
+    cells at the top and opens only those that may hold its nearest vertex, so it meets the
+    vertices of a few small cells, however far from all of them it lies. All joins are equi-joins
+    on cells.
 
     ``points`` must have unique keys. Returns key columns, ``vertex_id`` and
     ``distance`` (NULL for points with a NULL coordinate or without vertices).
     """
     keys = [key] if isinstance(key, str) else list(key)
     pts = points.select(*keys, F.col(x).alias("_px"), F.col(y).alias("_py"))
-    verts = vertices.select(F.col(vertex_id).alias("_vid"), F.col(vx).alias("_vx"),
-                            F.col(vy).alias("_vy")).where(
-        F.col("_vx").isNotNull() & F.col("_vy").isNotNull())
-    spark = points.sparkSession
-    checkpoint_root(spark)
-    pending = pts.where(F.col("_px").isNotNull() & F.col("_py").isNotNull())
-    found: list[DataFrame] = []
-    if verts.limit(1).count() > 0:
-        for level in range(max_levels):
-            size = cell * (2.0 ** level)
-            p = pending.select(*keys, "_px", "_py",
-                               F.floor(F.col("_px") / size).alias("_cx"),
-                               F.floor(F.col("_py") / size).alias("_cy"))
-            probes = p.select(*keys, "_px", "_py", F.explode(_neighbours()).alias("_o"),
-                              "_cx", "_cy").select(
-                *keys, "_px", "_py", (F.col("_cx") + F.col("_o.dx")).alias("_gx"),
-                (F.col("_cy") + F.col("_o.dy")).alias("_gy"))
-            cells = verts.select("_vid", "_vx", "_vy",
-                                 F.floor(F.col("_vx") / size).alias("_gx"),
-                                 F.floor(F.col("_vy") / size).alias("_gy"))
-            dist = F.sqrt((F.col("_vx") - F.col("_px")) ** 2 + (F.col("_vy") - F.col("_py")) ** 2)
-            best = (
-                probes.join(cells, ["_gx", "_gy"])
-                .groupBy(*keys)
-                .agg(F.min(F.struct(dist.alias("d"), F.col("_vid").alias("v"))).alias("_best"))
-            )
-            reach = F.least(
-                F.col("_px") - (F.col("_cx") - 1) * size, (F.col("_cx") + 2) * size - F.col("_px"),
-                F.col("_py") - (F.col("_cy") - 1) * size, (F.col("_cy") + 2) * size - F.col("_py"))
-            checked = (
-                p.join(best, keys, "left")
-                .withColumn("_final", F.coalesce(F.col("_best.d") < reach, F.lit(False)))
-                .checkpoint(eager=True)
-            )
-            found.append(checked.where("_final").select(
-                *keys, F.col("_best.v").alias(vertex_id), F.col("_best.d").alias("distance")))
-            pending = checked.where(~F.col("_final")).select(*keys, "_px", "_py")
-            if pending.limit(1).count() == 0:
-                break
-        else:
-            raise RuntimeError("nearest-vertex search did not settle every point")
-    if found:
-        hits = found[0]
-        for part in found[1:]:
-            hits = hits.unionByName(part)
-    else:
-        hits = spark.createDataFrame([], pts.select(*keys).schema.add(vertex_id, "long").add(
-            "distance", "double"))
-    return pts.select(*keys).join(hits, keys, "left")
+    verts = vertices.select(F.col(vertex_id).alias("_vid"), F.col(vx).alias("_vx"), F.col(vy).alias("_vy")) \
+        .where("_vx is not null and _vy is not null")
+    west, east, south, north = verts.agg(F.min("_vx"), F.max("_vx"), F.min("_vy"), F.max("_vy")).first()
+    if west is None:
+        return pts.select(*keys, F.lit(None).cast("long").alias(vertex_id),
+                          F.lit(None).cast("double").alias("distance"))
+    top = 0
+    while cell * 4 ** top * TOP_SIDE < max(east - west, north - south):
+        top += 1
+
+    placed = verts.withColumns({"cx": F.floor((F.col("_vx") - west) / cell),
+                                "cy": F.floor((F.col("_vy") - south) / cell)})
+    checkpoint_root(points.sparkSession)
+    level = placed.groupBy("cx", "cy").agg(
+        F.min("_vx").alias("west"), F.max("_vx").alias("east"), F.min("_vy").alias("south"),
+        F.max("_vy").alias("north"), F.min(F.struct(F.col("_vx").alias("x"), F.col("_vy").alias("y"))).alias("one")
+    ).checkpoint()
+    cells = F.collect_list(F.struct("cx", "cy", "west", "east", "south", "north", "one")).alias("_inside")
+    opened = []
+    for _ in range(top):
+        inside = level.groupBy(F.shiftright("cx", 2).alias("_cx"), F.shiftright("cy", 2).alias("_cy"))
+        opened.append(inside.agg(cells))
+        level = inside.agg(F.min("west").alias("west"), F.max("east").alias("east"), F.min("south").alias("south"),
+                           F.max("north").alias("north"), F.min("one").alias("one")) \
+            .withColumnsRenamed({"_cx": "cx", "_cy": "cy"})
+
+    located = pts.where("_px is not null and _py is not null")
+    near = located.withColumn("_cells", level.agg(cells).scalar()).withColumn(
+        "_cells", _maybe_nearest(F.col("_cells")))
+    at = ["_cx", "_cy"]
+    for inside in reversed(opened):
+        near = near.select(*keys, "_px", "_py", F.explode("_cells").alias("_c")) \
+            .select(*keys, "_px", "_py", F.col("_c.cx").alias("_cx"), F.col("_c.cy").alias("_cy")) \
+            .join(inside, at).groupBy(*keys, "_px", "_py") \
+            .agg(F.flatten(F.collect_list("_inside")).alias("_cells")) \
+            .withColumn("_cells", _maybe_nearest(F.col("_cells")))
+    best = near.select(*keys, "_px", "_py", F.explode("_cells").alias("_c")) \
+        .select(*keys, "_px", "_py", F.col("_c.cx").alias("_cx"), F.col("_c.cy").alias("_cy")) \
+        .join(placed.withColumnsRenamed({"cx": "_cx", "cy": "_cy"}), at).groupBy(*keys).agg(
+            F.min(F.struct(_distance(F.col("_vx") - F.col("_px"), F.col("_vy") - F.col("_py")).alias("d"),
+                           F.col("_vid").alias("v"))).alias("_best"))
+    return pts.select(*keys).join(best, keys, "left").select(
+        *keys, F.col("_best.v").alias(vertex_id), F.col("_best.d").alias("distance"))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cairn.operators.spatial import snap_to_nearest
+from cairn.operators.spatial import location_code, snap_to_nearest
 
 coords = st.tuples(st.floats(-1.0, 1.0, allow_nan=False), st.floats(-1.0, 1.0, allow_nan=False))
 
@@ -28,3 +29,33 @@ def test_snap_equals_brute_force(spark, vertices, points):
                    for vid, (x, y) in enumerate(vertices, start=1))
         assert got[i][0] == best[1]
         assert math.isclose(got[i][1], best[0], rel_tol=1e-12, abs_tol=1e-15)
+
+
+def _brute_force(points, vertices):
+    return {k: min((math.sqrt((x - px) ** 2 + (y - py) ** 2), v) for v, x, y in vertices)[1] for k, px, py in points}
+
+
+def test_points_far_from_all_vertices_meet_few_of_them(spark):
+    """Most points lie outside the network; each is still compared with a small part of it."""
+    rng = random.Random(4)
+    vertices = [(i, rng.uniform(0, 0.2), rng.uniform(0, 0.1)) for i in range(3000)]
+    vertices += [(i + 3000, x, y) for i, x, y in vertices[:50]]  # equal places: the lower id wins
+    points = [(i, rng.uniform(-3, 3), rng.uniform(-3, 3)) for i in range(300)] + [(300, 0.1, 0.05), (301, None, 1.0)]
+    snapped = snap_to_nearest(spark.createDataFrame(points, "k int, x double, y double"),
+                              spark.createDataFrame(vertices, "vertex_id bigint, x double, y double"), "k")
+    got = {r["k"]: r["vertex_id"] for r in snapped.collect()}
+    assert got.pop(301) is None
+    assert got == _brute_force(points[:-1], vertices)
+
+
+def test_without_vertices_nothing_is_near(spark):
+    none = spark.createDataFrame([], "vertex_id bigint, x double, y double")
+    assert snap_to_nearest(spark.createDataFrame([(1, 0.0, 0.0)], "k int, x double, y double"), none, "k") \
+        .collect() == [(1, None, None)]
+
+
+def test_near_points_have_near_location_codes(spark):
+    rows = spark.createDataFrame([(0.0, 0.0), (0.00001, 0.00001), (90.0, 45.0), (None, 1.0), (999.0, 0.0)],
+                                 "x double, y double")
+    here, beside, far, unknown, off = [r[0] for r in rows.select(location_code(rows.x, rows.y)).collect()]
+    assert abs(beside - here) < abs(far - here) and unknown is None and 0 <= off < 1 << 48
