@@ -57,7 +57,9 @@ class ItemIndex:
         long = 1 - b + b * lengths[item] / max(1.0, lengths.mean())
         weight = rarity[term] * times * (k1 + 1) / (times + k1 * long)
         weight = weight / np.bincount(item, weight, len(items))[item]
-        self.item_terms = [(term[item == i], weight[item == i]) for i in range(len(items))]
+        by_item = np.argsort(item, kind="stable")
+        bounds = np.searchsorted(item[by_item], np.arange(1, len(items)))
+        self.item_terms = list(zip(np.split(term[by_item], bounds), np.split(weight[by_item], bounds)))
         block = item // BLOCK_ITEMS
         self.blocks = int(block.max(initial=-1)) + 1
 

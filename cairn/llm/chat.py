@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MARK = r"(?=/turn|turn:|image:|audio:|document:)"
+_MARK = r"(?=/turn|turn:|image:|audio:|document:|attachment:)"
 _PLAIN, _ESCAPED = re.compile(rf"<(\\*){_MARK}"), re.compile(rf"<\\(\\*){_MARK}")
 _TURN = re.compile(r"<turn:([^<>]*)>(.*?)</turn>", re.DOTALL)
 
@@ -58,7 +58,7 @@ class PartVisitor:
             if kind == "text":
                 plain.append(part["text"] or "")
                 continue
-            out += [escape("".join(plain)), getattr(self, f"visit_{kind}")(part)]
+            out += [escape("".join(plain)), getattr(self, f"visit_{kind}", self.visit_other)(part)]
             plain = []
         return "".join([*out, escape("".join(plain))])
 
@@ -74,11 +74,15 @@ class PartVisitor:
     def visit_document(self, part: dict) -> str:
         return self._attach("document", part, (part["pages"] or 1) * self.expansion.tokens_a_page)
 
-    def _attach(self, kind: str, part: dict, tokens: int) -> str:
+    def visit_other(self, part: dict) -> str:
+        """A kind without a rule of its own keeps its name in the record, and counts as one token."""
+        return self._attach(part["kind"], part, 1, "attachment")
+
+    def _attach(self, kind: str, part: dict, tokens: int, mark: str | None = None) -> str:
         number = len(self.attachments)
         self.attachments.append({"number": number, "turn": self.turn, "kind": kind,
                                  "uri": part["uri"], "tokens": tokens})
-        return f"<{kind}:{number}>"
+        return f"<{mark or kind}:{number}>"
 
 
 def format_turns(turns: list[dict], expansion: Expansion = Expansion()) -> dict:

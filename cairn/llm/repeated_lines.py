@@ -9,11 +9,14 @@ another one emit variants.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cairn.llm.staging import Staging
 from cairn.llm.words import Words, hash_runs, mix, row_slices, utf8, words
@@ -167,6 +170,18 @@ def repeated_lines(documents: DataFrame, staging: Staging,
     return copies.unionByName(changed).distinct()
 
 
+@F.pandas_udf(StringType())
+def _without_lines(texts: pd.Series, gone: pd.Series) -> pd.Series:
+    def rest(text: str | None, numbers: np.ndarray | None) -> str | None:
+        if text is None or numbers is None:
+            return text
+        left = np.ones(text.count("\n") + 1, bool)
+        left[numbers] = False
+        return "\n".join(compress(text.split("\n"), left))
+
+    return pd.Series([rest(text, numbers) for text, numbers in zip(texts, gone)], dtype=object)
+
+
 def remove_repeated_lines(spark: SparkSession, documents: DataFrame,
                           least_words: int = LEAST_WORDS) -> DataFrame:
     """Take repeated lines out of ``text``, keeping the earliest of each, and add
@@ -179,9 +194,8 @@ def remove_repeated_lines(spark: SparkSession, documents: DataFrame,
     """
     gone = repeated_lines(documents, Staging(spark, "repeated-lines"), least_words) \
         .groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i))
     return documents.drop("lines_removed").join(gone, "doc_id", "left").withColumns({
-        "text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
+        "text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(_without_lines("text", "_gone")),
         "lines_removed": F.coalesce(F.size("_gone"), F.lit(0))}).drop("_gone")
 
 

@@ -4,6 +4,10 @@ The suffixes of all texts are kept only where the text itself selects them: at t
 the least hash among any ``WINDOW`` neighbours. Equal passages select equal positions, so a
 passage of ``LEAST_WORDS`` words always keeps one. The suffixes are sorted, each is compared with
 its neighbour in that order, and what they share is extended word by word to the left and right.
+
+Two suffixes can share a whole passage and still be apart in that order, if others begin like them.
+Suffixes with three or more different surroundings are therefore sorted again, once for each way in
+which the passage's other words can lie before and after the shared ones.
 """
 
 from __future__ import annotations
@@ -17,11 +21,12 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cairn.llm.staging import Staging
-from cairn.llm.words import row_slices, utf8, windows, words
+from cairn.llm.words import mix, row_slices, utf8, windows, words
 
 LEAST_WORDS = 50
 SHARED_WORDS = 40
-WINDOW = LEAST_WORDS - SHARED_WORDS + 1
+AROUND = LEAST_WORDS - SHARED_WORDS
+WINDOW = AROUND + 1
 
 
 def _selected(keys: np.ndarray) -> np.ndarray:
@@ -33,12 +38,12 @@ def _selected(keys: np.ndarray) -> np.ndarray:
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each kept suffix: a hash of its first words, one of the words after them, and its place."""
+    """Each kept suffix: a hash of its first words, one of the words around those, and its place."""
     for batch in batches:
         for low, high in row_slices(utf8(batch["text"])[1]):
             part = batch.slice(low, high - low)
             found = words(part["text"])
-            keys, tails = windows(found.hashes, SHARED_WORDS), windows(found.hashes, WINDOW)
+            keys, sides = windows(found.hashes, SHARED_WORDS), windows(found.hashes, AROUND)
             rows, places = [], []
             for row, (start, end) in enumerate(zip(found.first[:-1], found.first[1:])):
                 if end - start >= SHARED_WORDS:
@@ -47,11 +52,17 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     places.append(own)
             row, place = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (rows, places))
             at = found.first[row] + place
-            tail = tails[np.minimum(at + SHARED_WORDS, len(tails) - 1)] if len(at) else keys[:0]
+            # Where the text begins or ends nearby, the words there are counted as well.
+            before = np.minimum(place, AROUND)
+            after = np.minimum(found.first[row + 1] - at - SHARED_WORDS, AROUND)
+            around = keys[:0]
+            if len(at):
+                around = mix(sides[np.maximum(at - AROUND, 0)] + (before * WINDOW + after).astype(np.uint64)) \
+                    + sides[np.minimum(at + SHARED_WORDS, len(sides) - 1)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[at].view(np.int64)), pa.array(tail.view(np.int64)),
+                [pa.array(keys[at].view(np.int64)), pa.array(around.view(np.int64)),
                  part["doc_id"].take(pa.array(row)), pa.array(place, pa.int32())],
-                ["key", "tail", "doc_id", "place"])
+                ["key", "around", "doc_id", "place"])
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,6 +112,38 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "place", "before", "after"])
 
 
+def _linked(rows: DataFrame, staging: Staging, order: list[str]) -> DataFrame:
+    """Each of the sorted ``rows (key, doc_id, place)`` with the one before it, if their keys are equal."""
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    compared = staging.save(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        _neighbours, f"key long, doc_id {kind}, place int, other_id {kind}, other_place int"))
+    # Two rows for each partition, so that no neighbours are missed where two partitions meet.
+    edge = W.partitionBy("key").orderBy(*[c for c in order if c in ("doc_id", "place")])
+    edges = compared.where("other_id is null").select("key", "doc_id", "place").distinct() \
+        .withColumns({"other_id": F.lag("doc_id").over(edge), "other_place": F.lag("place").over(edge)})
+    return compared.unionByName(edges).where("other_id is not null").drop("key")
+
+
+def _by_side(suffixes: DataFrame, texts: DataFrame, staging: Staging) -> DataFrame:
+    """Suffixes that begin alike in three or more surroundings, one of each, under a key for every
+    choice of ``AROUND`` words before and after the shared ones."""
+    kind = suffixes.schema["doc_id"].dataType.simpleString()
+    surroundings = suffixes.groupBy("key", "around").agg(F.min(F.struct("doc_id", "place")).alias("at"))
+    crowded = surroundings.groupBy("key").count().where("count > 2").select("key")
+    chosen = staging.save(surroundings.join(crowded, "key").select("key", "at.*"))
+    places = chosen.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    context = texts.join(places, "doc_id").mapInArrow(
+        _contexts, f"doc_id {kind}, place int, before array<long>, after array<long>").dropDuplicates(["doc_id", "place"])
+
+    def side_key(n):
+        enough = (F.size("before") >= n) & (F.size("after") >= AROUND - n)
+        return F.when(enough, F.xxhash64("key", n, F.slice("before", 1, n), F.slice("after", 1, AROUND - n)))
+
+    return chosen.join(context, ["doc_id", "place"]).select(
+        F.explode(F.array(*[side_key(F.lit(n)) for n in range(WINDOW)])).alias("key"), "doc_id", "place") \
+        .where("key is not null")
+
+
 def repeated_passages(spark: SparkSession, documents: DataFrame,
                       least_words: int = LEAST_WORDS) -> DataFrame:
     """Passages of ``documents (doc_id, text)`` that another place has word for word.
@@ -116,15 +159,9 @@ def repeated_passages(spark: SparkSession, documents: DataFrame,
     texts = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
     kind = texts.schema["doc_id"].dataType.simpleString()
     suffixes = staging.save(texts.mapInArrow(
-        _suffixes, f"key long, tail long, doc_id {kind}, place int"))
-    order = ["key", "tail", "doc_id", "place"]
-    compared = staging.save(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        _neighbours, f"key long, doc_id {kind}, place int, other_id {kind}, other_place int"))
-    # Two rows for each partition, so that no neighbours are missed where two partitions meet.
-    edge = W.partitionBy("key").orderBy("doc_id", "place")
-    edges = compared.where("other_id is null").select("key", "doc_id", "place").distinct() \
-        .withColumns({"other_id": F.lag("doc_id").over(edge), "other_place": F.lag("place").over(edge)})
-    matches = compared.unionByName(edges).where("other_id is not null").drop("key").distinct() \
+        _suffixes, f"key long, around long, doc_id {kind}, place int"))
+    matches = _linked(suffixes, staging, ["key", "around", "doc_id", "place"]).unionByName(
+        _linked(_by_side(suffixes, texts, staging), staging, ["key", "doc_id", "place"])).distinct() \
         .withColumn("shift", F.col("place") - F.col("other_place"))
 
     # Neighbouring matches at the same distance belong to one passage.

@@ -84,3 +84,24 @@ def test_passages_of_fifty_words_are_found_and_others_left(spark, no_documents):
                 == words[r.other_id][r.other_start:r.other_start + r.n_words])
         assert 50 <= r.n_words <= where[r.doc_id]
     assert repeated_passages(spark, no_documents).count() == 0
+
+
+def test_passages_between_others_that_begin_alike(spark):
+    """Pairs share 55 words, and other documents hold only the last 47 of them."""
+    rng, rows = random.Random(3), []
+    for pair in range(30):
+        passage = sentence(rng, 55).split()
+        for k in range(2 + 10):
+            part = passage if k < 2 else passage[-47:]
+            rows.append((pair * 100 + k, " ".join([sentence(rng, 20), *part, sentence(rng, 20)]), "en", "a", 1))
+    rng.shuffle(rows)
+    found = repeated_passages(spark, spark.createDataFrame(rows, COLUMNS)).collect()
+    assert {x for r in found for x in (r.doc_id, r.other_id)} == {p * 100 + k for p in range(30) for k in (0, 1)}
+    assert all(50 <= r.n_words <= 55 for r in found)  # a passage may come in overlapping pieces
+
+
+def test_a_text_of_very_many_equal_lines(spark):
+    text = "\n".join(["one line that comes again and again"] * 200_000 + ["and a last one of its own"])
+    found = remove_repeated_lines(spark, spark.createDataFrame([(1, text, "en", "a", 1)], COLUMNS)).first()
+    assert found.text.split("\n") == ["one line that comes again and again", "and a last one of its own"]
+    assert found.lines_removed == 199_999
