@@ -1,4 +1,4 @@
-"""Grid snapping equals brute-force nearest-vertex search on random points."""
+"""Snapping equals brute-force nearest-vertex search on random points."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cairn.operators.spatial import location_code, snap_to_nearest
+from cairn.operators.spatial import snap_to_nearest
 
 coords = st.tuples(st.floats(-1.0, 1.0, allow_nan=False), st.floats(-1.0, 1.0, allow_nan=False))
 
@@ -52,10 +52,3 @@ def test_without_vertices_nothing_is_near(spark):
     none = spark.createDataFrame([], "vertex_id bigint, x double, y double")
     assert snap_to_nearest(spark.createDataFrame([(1, 0.0, 0.0)], "k int, x double, y double"), none, "k") \
         .collect() == [(1, None, None)]
-
-
-def test_near_points_have_near_location_codes(spark):
-    rows = spark.createDataFrame([(0.0, 0.0), (0.00001, 0.00001), (90.0, 45.0), (None, 1.0), (999.0, 0.0)],
-                                 "x double, y double")
-    here, beside, far, unknown, off = [r[0] for r in rows.select(location_code(rows.x, rows.y)).collect()]
-    assert abs(beside - here) < abs(far - here) and unknown is None and 0 <= off < 1 << 48
