@@ -11,8 +11,8 @@ from cairn.session import checkpoint_root
 def latest_by_key(df: DataFrame, key: str | list[str], version: str = "version") -> DataFrame:
     """One whole row per key: the row with the highest version.
 
-    Planned as a hash aggregate with map-side partial aggregation, so a key that
-    carries a large share of the rows is combined before it is shuffled. Rows
+    Each task combines its rows of a key before the shuffle, so a key that carries a
+    large share of the rows sends one row per task. Rows
     equal in key and version are expected to be identical; the one kept is the
     least of them as a struct, which makes the result deterministic anyway.
     """

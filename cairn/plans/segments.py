@@ -6,8 +6,8 @@ report each version once unless they count the copies on purpose.
 
 from __future__ import annotations
 
+import hashlib
 import os
-import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,10 +16,10 @@ from cairn.functions import geometry as geo
 from cairn.functions import roads
 from cairn.operators.relational import latest_by_key
 from cairn.plans.network import network_for
-from cairn.session import fresh_dir
+from cairn.session import checkpoint_root, fresh_dir
 from cairn.sources import storage
-from cairn.sources.catalog import replace_table
-from cairn.sources.tables import read_table
+from cairn.sources.newest import merge_newest, newest_rows
+from cairn.sources.tables import read_table, table_path
 
 
 def versions(segments: DataFrame) -> DataFrame:
@@ -186,22 +186,6 @@ def length_by_class(clipped: DataFrame) -> DataFrame:
                                              (F.sum("m") / F.lit(1000.0)).alias("length_km"))
 
 
-def merge_latest(spark: SparkSession, updates: DataFrame, name: str, key: str = "id",
-                 version: str = "version") -> DataFrame:
-    """Upsert ``updates`` into table ``name`` keeping, per key, only the highest version.
-
-    The merged table is written to a fresh location and the name repointed, so a
-    failed merge leaves the previous table intact; rerunning with the same
-    input leaves the content unchanged.
-    """
-    if spark.catalog.tableExists(name):
-        current = spark.table(name)
-        merged = latest_by_key(current.unionByName(updates.select(*current.columns)), key, version)
-    else:
-        merged = latest_by_key(updates, key, version)
-    return replace_table(spark, name, merged)
-
-
 # Jobs over a folder of lake tables: (spark, folder) -> DataFrame.
 
 
@@ -257,7 +241,9 @@ def run_road_length_by_class(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_segments_latest_version(spark: SparkSession, folder: str) -> DataFrame:
-    """Each folder has a table of its own, so that releases of different maps do not mix."""
-    spark.sql("CREATE DATABASE IF NOT EXISTS roads")
-    source = zlib.crc32(storage.qualified(spark, folder).encode())
-    return merge_latest(spark, read_table(spark, folder, "segments"), f"roads.segments_latest_{source:08x}")
+    """The table is named by a digest of the input files, so that releases of different maps do not
+    mix, and a repeated run finds nothing newer to write."""
+    source = hashlib.sha256(repr(storage.version_of(spark, table_path(folder, "segments"))).encode()).hexdigest()
+    root = os.path.join(checkpoint_root(spark), f"segments-latest-{source[:16]}")
+    merge_newest(read_table(spark, folder, "segments"), root)
+    return newest_rows(spark, root)

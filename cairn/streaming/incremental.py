@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cairn.operators.relational import latest_by_key
 from cairn.sources import storage
+from cairn.sources.newest import merge_newest, newest_rows
 
 
 def _drain(query: StreamingQuery) -> None:
@@ -64,29 +64,22 @@ def latest_version_stream(spark: SparkSession, source: str, schema, checkpoint:
                           files_per_batch: int = 1) -> StreamingQuery:
     """Merges streamed segment rows into a table holding the newest version per id.
 
-    Each batch is merged with the current table into a new numbered folder
-    (``v=<epoch>``); a replayed epoch starts from the table before it and rewrites the
-    same content.
+    Each batch rewrites only the parts of the table that it brings newer rows for; a replayed
+    epoch starts from the table before it and writes the same content.
     """
     rows = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source))
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        current = latest_table(spark, table_root, before=epoch)
-        incoming = batch if current is None else current.unionByName(batch)
-        target = os.path.join(table_root, f"v={epoch:012d}")
-        latest_by_key(incoming, key, version).write.mode("overwrite").parquet(target)
+        merge_newest(batch, table_root, key, version, generation=epoch)
 
     return (rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
             .trigger(availableNow=True).start())
 
 
 def latest_table(spark: SparkSession, table_root: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete version of a table written by ``latest_version_stream``, optionally
-    of those older than the epoch ``before``."""
-    done = [name for name in storage.complete_parts(spark, table_root, "v=")
-            if before is None or int(name[2:]) < before]
-    return spark.read.parquet(os.path.join(table_root, done[-1])) if done else None
+    """The table written by ``latest_version_stream``, optionally as it was before an epoch."""
+    return newest_rows(spark, table_root, before)
 
 
 def drain(query: StreamingQuery) -> None:

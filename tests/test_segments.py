@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from cairn.plans import segments
+from cairn.sources.newest import merge_newest, newest_rows
 from tests.roadkit import SEGMENT_SCHEMA, segment, wkb_line
 
 
@@ -72,16 +73,14 @@ def test_speeds_follow_units_and_class_defaults(spark):
     assert costs["zero"] is None and costs["kmh"] > 0
 
 
-def test_merge_latest_keeps_the_highest_version_and_is_idempotent(spark):
-    spark.sql("CREATE DATABASE IF NOT EXISTS merge_check")
+def test_merges_keep_the_highest_version_and_are_idempotent(spark, tmp_path):
+    root = str(tmp_path / "latest")
     v0 = segment("s", [(0.0, 0.0), (0.01, 0.0)], "residential", [("a", 0.0), ("b", 1.0)], version=0)
     v2 = segment("s", [(0.0, 0.0), (0.01, 0.0)], "primary", [("a", 0.0), ("b", 1.0)], version=2)
     v1 = segment("s", [(0.0, 0.0), (0.01, 0.0)], "tertiary", [("a", 0.0), ("b", 1.0)], version=1)
-    segments.merge_latest(spark, _frame(spark, [v0, v2]), "merge_check.latest")
-    out = segments.merge_latest(spark, _frame(spark, [v1, v1]), "merge_check.latest").collect()
-    assert [(r["version"], r["class"]) for r in out] == [(2, "primary")]
-    again = segments.merge_latest(spark, _frame(spark, [v1, v0]), "merge_check.latest").collect()
-    assert [(r["version"], r["class"]) for r in again] == [(2, "primary")]
+    for batch in ([v0, v2], [v1, v1], [v1, v0], [v2]):
+        merge_newest(_frame(spark, batch), root)
+        assert [(r["version"], r["class"]) for r in newest_rows(spark, root).collect()] == [(2, "primary")]
 
 
 def test_rows_as_json_keeps_nulls_and_hex_geometry(spark):
