@@ -37,6 +37,22 @@ class Extent:
         return ((x >= self.xmin) & (x <= self.xmax) & (y >= self.ymin) & (y <= self.ymax))
 
 
+def curve_position(x: Column, y: Column, extent: Extent, bits: int = 12) -> Column:
+    """Where a point lies on a curve that visits a grid over ``extent`` quarter by quarter (Z-order).
+
+    Rows sorted by it are near their neighbours in both directions, so a file or row group covers a
+    small box. The grid has 2^bits cells a side; points outside count to its border cells and NULL
+    to the first one."""
+    def cell(value: Column, low: float, high: float) -> Column:
+        scaled = F.floor((value - low) / ((high - low) or 1.0) * (1 << bits))
+        return F.coalesce(F.greatest(F.lit(0), F.least(scaled, F.lit((1 << bits) - 1))), F.lit(0)).cast("long")
+
+    def spread(value: Column) -> Column:
+        return F.conv(F.conv(value.cast("string"), 10, 2), 4, 10).cast("long")
+
+    return spread(cell(x, extent.xmin, extent.xmax)) + 2 * spread(cell(y, extent.ymin, extent.ymax))
+
+
 def _float_at_least(v: float) -> float:
     """Least single-precision value that is >= v."""
     f = np.float32(v)

@@ -141,6 +141,12 @@ def require_clean(checks: DataFrame, names: tuple[str, ...]) -> None:
         raise ValueError(f"warehouse checks failed: {found}")
 
 
+def checked_warehouse(wh: Warehouse, names: tuple[str, ...]) -> Warehouse:
+    """The warehouse itself if the chosen checks find nothing; otherwise an error, so that no report runs."""
+    require_clean(key_integrity(wh), names)
+    return wh
+
+
 # Jobs over a folder of lake tables: (spark, folder) -> DataFrame.
 
 

@@ -10,8 +10,11 @@ Stages, each written as a table:
 4. **edges**: numbered drivable pieces with both vertex ids and travel-time
    costs in each direction (``reverse_cost`` is -1 on one-way roads).
 
+Vertices and edges are sorted by id. A second copy of each (``*_by_place``) is sorted along a
+curve through the extent, so that a box query reads few files; see :func:`within`.
+
 Rejected input goes to a quarantine table with its reason. A build writes into a
-fresh folder and repoints the catalog names only after all four tables are
+fresh folder and repoints the catalog names only after all tables are
 complete, so a stopped build leaves the previous network readable and can
 simply be rerun.
 """
@@ -23,13 +26,13 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions import geometry as geo
 from cairn.functions import roads
 from cairn.operators.relational import assign_dense_ids
-from cairn.operators.spatial import Extent, within_extent
+from cairn.operators.spatial import Extent, curve_position, within_extent
 from cairn.session import checkpoint_root
 from cairn.sources import storage
 from cairn.sources.tables import read_table, table_path
@@ -39,6 +42,7 @@ DEFAULT_EXTENT = Extent(xmin=-123.45466, ymin=48.39195, xmax=-123.28350, ymax=48
 
 NETWORK_NAMESPACE = "roads"
 STAGES = ("segments", "pieces", "vertices", "edges")
+BY_PLACE = ("vertices_by_place", "edges_by_place")
 
 PIECE_COLUMNS = ("id", "piece", "connector_source", "connector_target", "points", "class",
                  "subclass", "surface", "speed_kmph", "primary_name", "one_way")
@@ -163,9 +167,27 @@ def _write_counted(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
+def _write_by_place(rows: DataFrame, box: dict[str, Column], extent: Extent, path: str) -> None:
+    """Write ``rows`` along the curve, with their boxes in plain columns that have file statistics."""
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    middle = ((F.col(a) + F.col(b)) / 2 for a, b in (("xmin", "xmax"), ("ymin", "ymax")))
+    rows.withColumns(box).withColumn("place", curve_position(*middle, extent)) \
+        .repartitionByRange(n, "place").sortWithinPartitions("place").write.mode("errorifexists").parquet(path)
+
+
+def within(spark: SparkSession, build: NetworkBuild, stage: str, extent: Extent) -> DataFrame:
+    """The ``vertices`` or ``edges`` whose box meets ``extent``, borders included.
+
+    Only files and row groups near the extent are read."""
+    placed = build.table(spark, f"{stage}_by_place")
+    return placed.where((F.col("xmin") <= extent.xmax) & (F.col("xmax") >= extent.xmin)
+                        & (F.col("ymin") <= extent.ymax) & (F.col("ymax") >= extent.ymin)) \
+        .select(build.table(spark, stage).columns)
+
+
 def _register(spark: SparkSession, namespace: str, build: NetworkBuild) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
-    for stage in STAGES + ("quarantine",):
+    for stage in STAGES + BY_PLACE + ("quarantine",):
         name = f"{namespace}.{stage}"
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.catalog.createTable(name, path=build.path(stage), source="parquet")
@@ -193,6 +215,13 @@ def build_network(spark: SparkSession, segments: DataFrame, extent: Extent = DEF
     edges, rejected_pieces = road_edges(pieces, vertices)
     counts["edges"] = _write_counted(edges, os.path.join(folder, "edges"))
 
+    _write_by_place(vertices, {"xmin": F.col("x"), "xmax": F.col("x"), "ymin": F.col("y"), "ymax": F.col("y")},
+                    extent, os.path.join(folder, "vertices_by_place"))
+    _write_by_place(spark.read.parquet(os.path.join(folder, "edges")),
+                    {"xmin": F.array_min(geo.xs("points")), "xmax": F.array_max(geo.xs("points")),
+                     "ymin": F.array_min(geo.ys("points")), "ymax": F.array_max(geo.ys("points"))},
+                    extent, os.path.join(folder, "edges_by_place"))
+
     quarantine = rejected_segments.unionByName(rejected_pieces)
     _write_counted(quarantine, os.path.join(folder, "quarantine"))
     q = spark.read.parquet(os.path.join(folder, "quarantine"))

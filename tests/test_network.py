@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from cairn.operators.graph import arcs_from_edges
 from cairn.operators.spatial import Extent, snap_to_nearest
@@ -43,6 +44,33 @@ def test_arcs_and_costs(spark, golden):
     assert len(s1) == 2 and all(math.isclose(r["cost"], BLOCK_30, abs_tol=1e-5) for r in s1)
 
 
+def test_lookups_by_place_read_few_files(spark, small_folder, tmp_path):
+    extent = network.DEFAULT_EXTENT
+    build = network.build_network(spark, spark.read.parquet(f"{small_folder}/segments.parquet"), extent,
+                                  root=str(tmp_path), namespace=None)
+    vertices = build.table(spark, "vertices").collect()
+    middle = sorted(v["x"] for v in vertices)[len(vertices) // 2], sorted(v["y"] for v in vertices)[len(vertices) // 2]
+    box = Extent(middle[0] - 0.002, middle[1] - 0.002, middle[0] + 0.002, middle[1] + 0.002)
+    inside = {v["vertex_id"] for v in vertices
+              if box.xmin <= v["x"] <= box.xmax and box.ymin <= v["y"] <= box.ymax}
+    assert inside and inside == {v["vertex_id"] for v in network.within(spark, build, "vertices", box).collect()}
+    crossing = set()
+    for edge in build.table(spark, "edges").collect():
+        xs, ys = [p["x"] for p in edge["points"]], [p["y"] for p in edge["points"]]
+        if min(xs) <= box.xmax and max(xs) >= box.xmin and min(ys) <= box.ymax and max(ys) >= box.ymin:
+            crossing.add(edge["edge_id"])
+    found = network.within(spark, build, "edges", box)
+    assert crossing == {e["edge_id"] for e in found.collect()} and found.columns == list(network.EDGE_COLUMNS)
+    # How many of the files may hold rows near a vertex, by the least and greatest values in them.
+    for stage in network.BY_PLACE:
+        files = build.table(spark, stage).groupBy("_metadata.file_name").agg(
+            *(F.expr(f"{f}({c})").alias(c) for f, c in
+              (("min", "xmin"), ("max", "xmax"), ("min", "ymin"), ("max", "ymax")))).collect()
+        near = sum(f["xmin"] <= v["x"] <= f["xmax"] and f["ymin"] <= v["y"] <= f["ymax"]
+                   for v in vertices for f in files)
+        assert len(files) == 8 and near / len(vertices) < 3
+
+
 def test_vertices_and_the_first_connector_rule(spark, golden):
     v = {r["connector_id"]: r for r in golden.table(spark, "vertices").collect()}
     assert sorted(v) == ["A", "B", "C", "D", "E", "G", "H", "X"]
