@@ -16,17 +16,20 @@ from cairn.llm.near_duplicates import near_duplicates
 from cairn.llm.repeated_lines import remove_repeated_lines
 from cairn.llm.staging import Staging
 
-FOREIGN_CHARS, FOREIGN_SCORE = 200, 0.3
+# Long texts in other scripts or of random letters score up to 0.1 by chance, known languages 0.18 and more.
+CHANCE_SCORE, HALF_CERTAIN_CHARS = 0.12, 100
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and longer ones that are like none of the labelled languages.
-
-    Short texts are kept whatever their score, since a few words say little."""
-    profiles = learn_languages(docs)
-    unlike = (F.length("text") >= FOREIGN_CHARS) & (F.col("score") < FOREIGN_SCORE)
-    return identify_language(docs, profiles).where((F.col("lang_pred") != UNKNOWN) & ~unlike) \
-        .select(docs.columns)
+    """Drop texts without letters, and those that are like none of the labelled languages.
+
+    A few words of a known language may be like no other text, so the score that a text needs
+    shrinks with its length, to nothing for a single letter. Texts that repeat few words keep
+    their language. Null texts go; all else about a row is as it was, and repeated rows stay."""
+    length = F.length("text")
+    needed = CHANCE_SCORE * length / (length + HALF_CERTAIN_CHARS)
+    return identify_language(docs, learn_languages(docs)) \
+        .where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= needed)).select(docs.columns)
 
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
