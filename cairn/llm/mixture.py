@@ -119,12 +119,12 @@ def mix_documents(spark: SparkSession, documents: DataFrame, weights: DataFrame
                   max_epochs: float = 3.0, seed: int = 17) -> DataFrame:
     """The mix itself: every document as many times as it is taken, numbered by ``repetition``.
 
-    All columns stay; an existing ``repetition`` is replaced. A document with a null doc_id is
-    left out, and rows that repeat a doc_id are taken equally often.
+    All columns stay; an existing ``repetition`` is replaced. Rows that repeat a doc_id, null
+    included, are taken equally often.
     """
     copies = mix_plan(spark, documents, weights, max_epochs, seed).where("copies > 0") \
-        .groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return documents.drop("repetition").join(copies, "doc_id") \
+        .groupBy(F.col("doc_id").alias("_doc_id")).agg(F.max("copies").alias("_copies"))
+    return documents.drop("repetition").join(copies, F.col("doc_id").eqNullSafe(F.col("_doc_id"))).drop("_doc_id") \
         .withColumn("repetition", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copies")
 
 

@@ -76,3 +76,11 @@ def test_merged_parts_equal_the_whole(spark):
     whole = parts.groupBy("doc_id").agg(F.slice(F.sort_array(F.array_distinct(F.flatten(
         F.collect_list("sketch")))), 1, fp.K).alias("sketch"))
     assert sorted(fp.merge_parts(parts, "doc_id").collect()) == sorted(whole.collect())
+
+
+def test_documents_without_an_id_are_mixed_too(spark):
+    documents = spark.createDataFrame([(None, "a b c", "x", 9), (1, "d e f", "x", 9)],
+                                      "doc_id long, text string, source string, repetition int")
+    mixed = mix_documents(spark, documents)
+    assert {(r.doc_id, r.text, r.repetition) for r in mixed.collect()} == {(None, "a b c", 1), (1, "d e f", 1)}
+    assert sorted(mixed.columns) == sorted(documents.columns)
