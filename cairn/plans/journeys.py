@@ -25,7 +25,7 @@ def observed_journeys(arrivals: DataFrame, steps: DataFrame) -> DataFrame:
     observed = (F.unix_micros("arrived_at") - F.unix_micros("departed_at")) / 1e6
     driven = arrivals.where("arrived_at > departed_at").dropDuplicates(["request_id"]) \
         .select("request_id", "departed_at", observed.alias("observed"))
-    totals = steps.groupBy("request_id").agg(F.max("agg_cost").alias("total")).where("total > 0")
+    totals = steps.where("edge = -1 and agg_cost > 0").select("request_id", F.col("agg_cost").alias("total"))
     return driven.join(totals, "request_id")
 
 

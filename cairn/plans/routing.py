@@ -1,7 +1,7 @@
 """Routing whole tables of trips over a built road network.
 
-Trips are snapped to their nearest network vertices, and a table of hub labels,
-made once per network, gives the best route of all of them by a join. Where several
+Trips are snapped to their nearest network vertices, and a tree of separators, made
+once per network, gives the best routes of all of them together. Where several
 routes are equally good, a search into those destinations compares their edges. The
 routes are turned into per-step rows, travel times, GeoJSON lines, street-by-street
 directions and edge loads.
@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions import geometry as geo
-from cairn.operators.graph import (arcs_from_edges, costed_steps, nearest_sources, search, search_to_targets,
+from cairn.operators.graph import (arcs_from_edges, nearest_sources, search, search_to_targets,
                                    strongly_connected, walk_pointers)
-from cairn.operators.hub_labels import best_by_hub, best_parallel, hub_labels, steps_by_hub
+from cairn.operators.hub_labels import best_parallel
+from cairn.operators.separators import SeparatorTree, written_steps
 from cairn.operators.spatial import Extent, snap_to_nearest
 from cairn.plans.network import DEFAULT_EXTENT, NetworkBuild, network_for
 from cairn.session import checkpoint_root, fresh_dir
@@ -71,28 +72,27 @@ class TripRoutes:
     folder: str
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(os.path.join(self.folder, name))
+        rows = spark.read.parquet(os.path.join(self.folder, name))
+        if name == "steps":  # most of them stay where they were unfolded
+            return rows.unionByName(written_steps(spark, os.path.join(self.folder, "unfolded")))
+        return rows
 
 
-def network_labels(spark: SparkSession, network: NetworkBuild, folder: str | None = None) -> DataFrame:
-    """The hub labels of a network, made once and kept beside it or in ``folder``."""
-    folder = folder or network.path("hub_labels")
-    if not storage.is_complete(spark, f"{folder}/labels"):
-        edges = network.table(spark, "edges")
-        arcs = best_parallel(arcs_from_edges(edges).join(
-            edges.select(F.col("edge_id").alias("edge"), "length"), "edge"))
-        hub_labels(network.table(spark, "vertices"), arcs, work_dir=f"{folder}/search") \
-            .write.mode("overwrite").parquet(f"{folder}/labels")
-    return spark.read.parquet(f"{folder}/labels")
+def network_tree(spark: SparkSession, network: NetworkBuild, folder: str | None = None) -> SeparatorTree:
+    """The separator tree of a network, made once and kept beside it or in ``folder``."""
+    edges = network.table(spark, "edges")
+    arcs = best_parallel(arcs_from_edges(edges).join(
+        edges.select(F.col("edge_id").alias("edge"), "length"), "edge"))
+    return SeparatorTree(network.table(spark, "vertices"), arcs, folder or network.path("separators"))
 
 
 def route_trips(spark: SparkSession, trips: DataFrame, network: NetworkBuild, work_dir: str | None = None,
-                results: str = "steps", labels_dir: str | None = None) -> TripRoutes:
+                results: str = "steps", tree_dir: str | None = None) -> TripRoutes:
     """Snap, search and expand the best path of every trip.
 
     Writes up to the table named by ``results``: ``ends`` (the snapped trips), ``best`` (totals of
     each best route) with ``compared`` (steps of those that had equally good rivals), and ``steps``
-    (the steps of all). A rerun over the same ``work_dir`` and ``labels_dir`` reuses whatever a
+    (the steps of all). A rerun over the same ``work_dir`` and ``tree_dir`` reuses whatever a
     stopped run had completed, and the search goes on from its last complete round.
     """
     folder = work_dir or fresh_dir(spark, "routes")
@@ -112,7 +112,8 @@ def route_trips(spark: SparkSession, trips: DataFrame, network: NetworkBuild, wo
     if missing("compared"):
         requests = routes.table(spark, "ends").where("origin_vertex_id <> dest_vertex_id").select(
             "request_id", F.col("origin_vertex_id").alias("origin"), F.col("dest_vertex_id").alias("target"))
-        save("best", best_by_hub(network_labels(spark, network, labels_dir), requests))
+        best, _ = network_tree(spark, network, tree_dir).best(requests, folder)
+        save("best", best)
         tied = routes.table(spark, "best").where("tied").select("request_id", "origin", "target")
         if tied.isEmpty():
             save("compared", spark.createDataFrame([], STEPS))
@@ -121,9 +122,14 @@ def route_trips(spark: SparkSession, trips: DataFrame, network: NetworkBuild, wo
                                          work_dir=os.path.join(folder, "search"))
             save("compared", walk_pointers(pointers, tied, arcs))
     if results == "steps" and missing("steps"):
-        clear = routes.table(spark, "best").where("not tied")
-        steps = costed_steps(steps_by_hub(network_labels(spark, network, labels_dir), clear), clear, arcs)
-        save("steps", steps.unionByName(routes.table(spark, "compared")))
+        best = routes.table(spark, "best")
+        clear = routes.table(spark, "legs").drop("tied").join(
+            best.where("tied").select("request_id"), "request_id", "left_anti")
+        network_tree(spark, network, tree_dir).steps(clear, os.path.join(folder, "unfolded"))
+        last = best.where("not tied").select(
+            "request_id", (F.col("hops") + 1).alias("seq"), F.col("target").alias("node"),
+            F.lit(-1).cast("long").alias("edge"), F.lit(0.0).alias("cost"), F.col("cost").alias("agg_cost"))
+        save("steps", last.unionByName(routes.table(spark, "compared")))
     return routes
 
 
@@ -136,10 +142,10 @@ def routes_for(spark: SparkSession, folder: str, extent: Extent = DEFAULT_EXTENT
     network = network_for(spark, folder, extent)
     roads = (storage.version_of(spark, table_path(folder, "segments")), extent)
     trips = (storage.version_of(spark, table_path(folder, "trips")), *roads)
-    labels_dir, work_dir = (
+    tree_dir, work_dir = (
         os.path.join(checkpoint_root(spark), f"{name}-{hashlib.sha256(repr(key).encode()).hexdigest()[:16]}")
-        for name, key in (("hub-labels", roads), ("routes", trips)))
-    return route_trips(spark, read_table(spark, folder, "trips"), network, work_dir, results, labels_dir)
+        for name, key in (("separators", roads), ("routes", trips)))
+    return route_trips(spark, read_table(spark, folder, "trips"), network, work_dir, results, tree_dir)
 
 
 def step_totals(steps: DataFrame, edges: DataFrame) -> DataFrame:
@@ -170,6 +176,14 @@ def travel_times(ends: DataFrame, steps: DataFrame, edges: DataFrame) -> DataFra
     return with_totals(ends, step_totals(steps, edges))
 
 
+def routed_times(spark: SparkSession, r: TripRoutes) -> DataFrame:
+    """The same as :func:`travel_times`, from the totals of the best routes instead of their steps."""
+    clear = r.table(spark, "best").where("not tied").select(
+        "request_id", F.col("cost").alias("seconds"), F.col("length").alias("metres"), F.col("hops").alias("edges"))
+    compared = step_totals(r.table(spark, "compared"), r.network.table(spark, "edges"))
+    return with_totals(r.table(spark, "ends"), clear.unionByName(compared))
+
+
 def route_geojson(ends: DataFrame, steps: DataFrame, edges: DataFrame, decimals: int = 9) -> DataFrame:
     """GeoJSON MultiLineString of each request's route (edges in stored point order), or NULL."""
     lines = edges.select(
@@ -202,13 +216,14 @@ def directions(steps: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def edge_usage(steps: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per used edge: distinct requests over it, and those travelling source to target."""
+    """Per used edge: requests over it, and those travelling source to target.
+
+    A best route takes an edge once at most, so its steps are counted as they are."""
     ends = edges.select(F.col("edge_id").alias("edge"), "source_vertex_id")
     used = steps.where(F.col("edge") >= 0).join(ends, "edge")
     return used.groupBy(F.col("edge").alias("edge_id")).agg(
-        F.count_distinct("request_id").alias("trips"),
-        F.count_distinct(F.when(F.col("node") == F.col("source_vertex_id"), F.col("request_id")))
-        .alias("forward_trips"),
+        F.count("request_id").alias("trips"),
+        F.count_if(F.col("node") == F.col("source_vertex_id")).alias("forward_trips"),
     )
 
 
@@ -275,11 +290,7 @@ def run_shortest_path_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_trip_travel_times(spark: SparkSession, folder: str) -> DataFrame:
-    r = routes_for(spark, folder, results="best")
-    clear = r.table(spark, "best").where("not tied").select(
-        "request_id", F.col("cost").alias("seconds"), F.col("length").alias("metres"), F.col("hops").alias("edges"))
-    compared = step_totals(r.table(spark, "compared"), r.network.table(spark, "edges"))
-    return with_totals(r.table(spark, "ends"), clear.unionByName(compared))
+    return routed_times(spark, routes_for(spark, folder, results="best"))
 
 
 def run_trip_routes_geojson(spark: SparkSession, folder: str) -> DataFrame:

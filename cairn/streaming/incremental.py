@@ -105,7 +105,7 @@ def trip_routing_stream(spark: SparkSession, source: str, schema, checkpoint: st
     batch lives in a folder named by its epoch, so a replayed batch reuses or
     rewrites exactly the same rows.
     """
-    from cairn.plans.routing import route_trips, travel_times
+    from cairn.plans.routing import route_trips, routed_times
 
     trips = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
              .parquet(source))
@@ -116,10 +116,8 @@ def trip_routing_stream(spark: SparkSession, source: str, schema, checkpoint: st
         if earlier is not None:
             fresh = fresh.join(earlier.select("request_id"), "request_id", "left_anti")
         work = os.path.join(output_root, "work", f"epoch={epoch:012d}")
-        routes = route_trips(spark, fresh, network, work_dir=work)
-        times = travel_times(routes.table(spark, "ends"), routes.table(spark, "steps"),
-                             network.table(spark, "edges"))
-        times.write.mode("overwrite").parquet(
+        routes = route_trips(spark, fresh, network, work_dir=work, results="best")
+        routed_times(spark, routes).write.mode("overwrite").parquet(
             os.path.join(output_root, "results", f"epoch={epoch:012d}"))
 
     return (trips.writeStream.option("checkpointLocation", checkpoint).foreachBatch(route)
