@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions import geometry as geo
-from cairn.operators.graph import (arcs_from_edges, nearest_sources, search, search_to_targets,
-                                   strongly_connected, walk_pointers)
+from cairn.operators.components import components_by_place
+from cairn.operators.graph import arcs_from_edges, nearest_sources, search, search_to_targets, walk_pointers
 from cairn.operators.hub_labels import best_parallel
 from cairn.operators.separators import SeparatorTree, written_steps
 from cairn.operators.spatial import Extent, snap_to_nearest
@@ -232,7 +232,7 @@ def network_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
     Small components expose islands and one-way traps that trips cannot leave.
     """
-    comp = strongly_connected(vertices, arcs_from_edges(edges))
+    comp = components_by_place(vertices, arcs_from_edges(edges))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes, "component").select("vertex_id", "component", "component_size")
 
