@@ -24,10 +24,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.operators.spatial import SAMPLE, medians, part_of
 from cairn.session import fresh_dir
 from cairn.sources import storage
 
-LEAF_VERTICES, REGION_VERTICES, SAMPLE = 64, 8192, 1 << 18
+LEAF_VERTICES, REGION_VERTICES = 64, 8192
 REL_TOL, ROUNDING, SAME_MARK = 1e-9, 1e-13, 1e-11
 COST, LENGTH, MARK, TIES = range(4)
 CANDIDATES_AT_ONCE = 1 << 21
@@ -46,19 +47,12 @@ def leaves(vertices: DataFrame, depth: int) -> DataFrame:
     spread = F.pmod(F.xxhash64("vertex_id"), F.lit(1000)) * 1e-12
     placed = vertices.select("vertex_id", *((F.coalesce(c, F.lit(0.0)) + spread).alias(c) for c in "xy"))
     some = placed.orderBy(F.xxhash64("vertex_id", F.lit(1))).limit(SAMPLE).toPandas()
-    splits, node = np.zeros(1 << depth), np.ones(len(some), np.int64)
-    for level in range(depth):
-        values = some["xy"[level % 2]]
-        for at, middle in values.groupby(node).median().items():
-            splits[at] = middle
-        node = 2 * node + (values.to_numpy() > splits[node])
+    splits = medians(some, depth)
 
     def place(parts):
         for part in parts:
-            node = np.ones(len(part), np.int64)
-            for level in range(depth):
-                node = 2 * node + (part["xy"[level % 2]].to_numpy() > splits[node])
-            yield pd.DataFrame({"vertex_id": part["vertex_id"], "leaf": node})
+            leaf = part_of(part["x"].to_numpy(), part["y"].to_numpy(), splits)
+            yield pd.DataFrame({"vertex_id": part["vertex_id"], "leaf": leaf})
 
     return placed.mapInPandas(place, "vertex_id long, leaf long")
 

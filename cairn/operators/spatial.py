@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from cairn.session import checkpoint_root
 
 
-# The top of a snapping pyramid has at most (TOP_SIDE + 1)^2 cells, which every point looks at.
-TOP_SIDE = 16
+# Medians are taken of so many places at most; they only decide how even the parts of a plane are.
+SAMPLE = 1 << 18
+PAIRS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -88,83 +93,128 @@ def within_extent(df: DataFrame, extent: Extent, bbox: str = "bbox") -> DataFram
     )
 
 
-def _distance(dx: Column, dy: Column) -> Column:
-    return F.sqrt(dx ** 2 + dy ** 2)
-
-
-def _maybe_nearest(cells: Column) -> Column:
-    """The cells that may hold the vertex nearest to the point ``_px, _py``.
-
-    Every cell names one of its vertices, so the nearest vertex is no farther than the nearest of
-    those. Cells whose box begins beyond that distance are out.
-    """
-    px, py = F.col("_px"), F.col("_py")
-    reach = F.array_min(F.transform(cells, lambda c: _distance(c["one"]["x"] - px, c["one"]["y"] - py)))
-
-    def begins(c: Column) -> Column:
-        return _distance(F.greatest(c["west"] - px, px - c["east"], F.lit(0.0)),
-                         F.greatest(c["south"] - py, py - c["north"], F.lit(0.0)))
-
-    # The one-element array lets the distance be worked out once for all cells.
-    return F.transform(F.array(reach), lambda r: F.filter(cells, lambda c: begins(c) <= r))[0]
+def medians(some: pd.DataFrame, depth: int) -> np.ndarray:
+    """Where to halve a plane again and again, at medians of ``x`` and ``y`` in turn.
+
+    Parts are numbered like a heap from 1; the result has the cut of each."""
+    splits, node = np.zeros(1 << depth), np.ones(len(some), np.int64)
+    for level in range(depth):
+        values = some["xy"[level % 2]]
+        for at, middle in values.groupby(node).median().items():
+            splits[at] = middle
+        node = 2 * node + (values.to_numpy() > splits[node])
+    return splits
+
+
+def part_of(x: np.ndarray, y: np.ndarray, splits: np.ndarray, empty: np.ndarray | None = None) -> np.ndarray:
+    """The last part of the halved plane for each point, never one that is ``empty``."""
+    node = np.ones(len(x), np.int64)
+    for level in range(len(splits).bit_length() - 1):
+        node = 2 * node + ((x, y)[level % 2] > splits[node])
+        if empty is not None:
+            node ^= empty[node]
+    return node
+
+
+def _from_box(x: np.ndarray, y: np.ndarray, box: np.ndarray) -> np.ndarray:
+    """Distance from points to their boxes (west, south, east, north); 0 inside."""
+    dx, dy = (np.maximum(np.maximum(box[:, k] - v, v - box[:, k + 2]), 0) for k, v in enumerate((x, y)))
+    return np.sqrt(dx ** 2 + dy ** 2)
+
+
+def _parts_within(x: np.ndarray, y: np.ndarray, reach: np.ndarray, boxes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a point's row and a last part whose box begins within the point's reach."""
+    row, node = np.arange(len(x)), np.ones(len(x), np.int64)
+    while len(node) and 2 * node[0] < len(boxes):
+        row, node = np.concatenate([row, row]), np.concatenate([2 * node, 2 * node + 1])
+        near = _from_box(x[row], y[row], boxes[node]) <= reach[row]
+        row, node = row[near], node[near]
+    return row, node
+
+
+def _nearest(points: pa.Table, vertices: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Distance and id of the nearest vertex of each point; of equally near ones the lowest id."""
+    vertices = vertices.sort_by("_vid")
+    px, py, ids, vx, vy = (t[c].to_numpy() for t, c in (
+        (points, "_px"), (points, "_py"), (vertices, "_vid"), (vertices, "_vx"), (vertices, "_vy")))
+    distance, nearest = np.empty(len(px)), np.empty(len(px), np.int64)
+    size = max(1, PAIRS_AT_ONCE // max(1, len(ids)))
+    for low in range(0, len(px), size):
+        some = slice(low, low + size)
+        apart = np.sqrt((vx - px[some, None]) ** 2 + (vy - py[some, None]) ** 2)
+        at = apart.argmin(axis=1)
+        distance[some], nearest[some] = apart[np.arange(len(at)), at], ids[at]
+    return distance, nearest
 
 
 def snap_to_nearest(points: DataFrame, vertices: DataFrame, key: str | list[str],
                     x: str = "x", y: str = "y", vertex_id: str = "vertex_id",
-                    vx: str = "x", vy: str = "y", cell: float = 0.002) -> DataFrame:
+                    vx: str = "x", vy: str = "y", cell: float = 1e-5, part_vertices: int = 512) -> DataFrame:
     """Nearest vertex for every point by planar distance, ties to the lowest vertex id.
 
-    Exact search down a pyramid of the grid cells that hold vertices. Each cell of one level has
-    up to 4 x 4 of the level below, down to cells of size ``cell``. A point starts with the few
-    cells at the top and opens only those that may hold its nearest vertex, so it meets the
-    vertices of a few small cells, however far from all of them it lies. All joins are equi-joins
-    on cells.
+    The vertices are halved by location into parts of about ``part_vertices``, but not much smaller
+    than ``cell``. Each point first meets the vertices of its own part. Only where another part
+    begins nearer than the nearest of them, which is rare, does it meet that part's vertices too. So
+    however dense the vertices are, a point moves once or twice and is compared with few of them.
 
     ``points`` must have unique keys. Returns key columns, ``vertex_id`` and
     ``distance`` (NULL for points with a NULL coordinate or without vertices).
     """
     keys = [key] if isinstance(key, str) else list(key)
-    pts = points.select(*keys, F.col(x).alias("_px"), F.col(y).alias("_py"))
+    pts = points.select(*keys, F.col(x).cast("double").alias("_px"), F.col(y).cast("double").alias("_py"))
     verts = vertices.select(F.col(vertex_id).alias("_vid"), F.col(vx).alias("_vx"), F.col(vy).alias("_vy")) \
         .where("_vx is not null and _vy is not null")
-    west, east, south, north = verts.agg(F.min("_vx"), F.max("_vx"), F.min("_vy"), F.max("_vy")).first()
-    if west is None:
+    n, width, height = verts.agg(F.count("*"), F.max("_vx") - F.min("_vx"), F.max("_vy") - F.min("_vy")).first()
+    if not n:
         return pts.select(*keys, F.lit(None).cast("long").alias(vertex_id),
                           F.lit(None).cast("double").alias("distance"))
-    top = 0
-    while cell * 4 ** top * TOP_SIDE < max(east - west, north - south):
-        top += 1
+    depth = max(0, min(math.ceil(math.log2(n / part_vertices)),
+                       2 * math.ceil(math.log2(max(width, height, cell) / cell))))
+    splits = medians(verts.orderBy(F.xxhash64("_vid")).limit(SAMPLE).select(
+        F.col("_vx").alias("x"), F.col("_vy").alias("y")).toPandas(), depth)
+
+    def placed(rows: DataFrame, x: str, y: str, empty: np.ndarray | None = None) -> DataFrame:
+        def place(batches):
+            for batch in batches:
+                part = part_of(batch[x].to_numpy(), batch[y].to_numpy(), splits, empty)
+                yield batch.append_column("_part", pa.array(part))
+
+        fields = [*rows.schema.fields, StructField("_part", LongType())]
+        return rows.mapInArrow(place, StructType(fields))
+
+    vertex_parts = placed(verts, "_vx", "_vy")
+    boxes = np.full((2 << depth, 4), np.inf)
+    boxes[:, 2:] = -np.inf
+    for part, *box in vertex_parts.groupBy("_part").agg(
+            F.min("_vx"), F.min("_vy"), F.max("_vx"), F.max("_vy")).collect():
+        boxes[part] = box
+    for node in range((1 << depth) - 1, 0, -1):
+        low, high = boxes[2 * node], boxes[2 * node + 1]
+        boxes[node] = [*np.minimum(low[:2], high[:2]), *np.maximum(low[2:], high[2:])]
+
+    names = pts.columns
+    schema = StructType([*pts.schema.fields, StructField("_part", LongType()), StructField("_d", DoubleType()),
+                         StructField("_v", LongType())])
+
+    def meet(part: tuple, points: pa.Table, vertices: pa.Table) -> pa.Table:
+        """The nearest vertices in this part, and each point again for every other part it has to meet."""
+        distance, nearest = _nearest(points, vertices)
+        row, other = _parts_within(points["_px"].to_numpy(), points["_py"].to_numpy(), distance, boxes)
+        row, other = row[other != part[0].as_py()], other[other != part[0].as_py()]
+        rows = np.concatenate([np.arange(len(distance)), row])
+        out = points.select(names).take(pa.array(rows))
+        for name, values in (("_part", np.concatenate([np.full(len(distance), -1), other])),
+                             ("_d", distance[rows]), ("_v", nearest[rows])):
+            out = out.append_column(name, pa.array(values))
+        return out
+
+    def met(points: DataFrame) -> DataFrame:
+        return points.groupBy("_part").cogroup(vertex_parts.groupBy("_part")).applyInArrow(meet, schema)
 
-    placed = verts.withColumns({"cx": F.floor((F.col("_vx") - west) / cell),
-                                "cy": F.floor((F.col("_vy") - south) / cell)})
     checkpoint_root(points.sparkSession)
-    level = placed.groupBy("cx", "cy").agg(
-        F.min("_vx").alias("west"), F.max("_vx").alias("east"), F.min("_vy").alias("south"),
-        F.max("_vy").alias("north"), F.min(F.struct(F.col("_vx").alias("x"), F.col("_vy").alias("y"))).alias("one")
-    ).checkpoint()
-    cells = F.collect_list(F.struct("cx", "cy", "west", "east", "south", "north", "one")).alias("_inside")
-    opened = []
-    for _ in range(top):
-        inside = level.groupBy(F.shiftright("cx", 2).alias("_cx"), F.shiftright("cy", 2).alias("_cy"))
-        opened.append(inside.agg(cells))
-        level = inside.agg(F.min("west").alias("west"), F.max("east").alias("east"), F.min("south").alias("south"),
-                           F.max("north").alias("north"), F.min("one").alias("one")) \
-            .withColumnsRenamed({"_cx": "cx", "_cy": "cy"})
-
-    located = pts.where("_px is not null and _py is not null")
-    near = located.withColumn("_cells", level.agg(cells).scalar()).withColumn(
-        "_cells", _maybe_nearest(F.col("_cells")))
-    at = ["_cx", "_cy"]
-    for inside in reversed(opened):
-        near = near.select(*keys, "_px", "_py", F.explode("_cells").alias("_c")) \
-            .select(*keys, "_px", "_py", F.col("_c.cx").alias("_cx"), F.col("_c.cy").alias("_cy")) \
-            .join(inside, at).groupBy(*keys, "_px", "_py") \
-            .agg(F.flatten(F.collect_list("_inside")).alias("_cells")) \
-            .withColumn("_cells", _maybe_nearest(F.col("_cells")))
-    best = near.select(*keys, "_px", "_py", F.explode("_cells").alias("_c")) \
-        .select(*keys, "_px", "_py", F.col("_c.cx").alias("_cx"), F.col("_c.cy").alias("_cy")) \
-        .join(placed.withColumnsRenamed({"cx": "_cx", "cy": "_cy"}), at).groupBy(*keys).agg(
-            F.min(F.struct(_distance(F.col("_vx") - F.col("_px"), F.col("_vy") - F.col("_py")).alias("d"),
-                           F.col("_vid").alias("v"))).alias("_best"))
-    return pts.select(*keys).join(best, keys, "left").select(
-        *keys, F.col("_best.v").alias(vertex_id), F.col("_best.d").alias("distance"))
+    located = F.col("_px").isNotNull() & F.col("_py").isNotNull()
+    first = met(placed(pts.where(located), "_px", "_py", boxes[:, 0] == np.inf)) \
+        .unionByName(pts.where(~located), allowMissingColumns=True).checkpoint()
+    again = met(first.where("_part >= 0").select(*names, "_part"))
+    return first.unionByName(again).groupBy(*keys).agg(F.min(F.when(located, F.struct("_d", "_v"))).alias("_best")) \
+        .select(*keys, F.col("_best._v").alias(vertex_id), F.col("_best._d").alias("distance"))

@@ -52,3 +52,16 @@ def test_without_vertices_nothing_is_near(spark):
     none = spark.createDataFrame([], "vertex_id bigint, x double, y double")
     assert snap_to_nearest(spark.createDataFrame([(1, 0.0, 0.0)], "k int, x double, y double"), none, "k") \
         .collect() == [(1, None, None)]
+
+
+def test_points_in_many_small_parts_move_at_most_a_few_times(spark):
+    """Dense and sparse places, points at the borders of parts, and keys of several columns."""
+    rng = random.Random(8)
+    vertices = [(i, rng.gauss(0, 0.01) if i % 3 else rng.uniform(-1, 1), rng.gauss(0, 0.01)) for i in range(2000)]
+    points = [(i, "o", *rng.choice(vertices)[1:]) for i in range(200)]
+    points += [(i, "d", rng.uniform(-1, 1), rng.gauss(0, 0.02)) for i in range(200)]
+    snapped = snap_to_nearest(
+        spark.createDataFrame(points, "k long, end string, x double, y double"),
+        spark.createDataFrame(vertices, "vertex_id long, x double, y double"), ["k", "end"], part_vertices=20)
+    got = {(r["k"], r["end"]): r["vertex_id"] for r in snapped.collect()}
+    assert got == _brute_force([((k, end), x, y) for k, end, x, y in points], vertices)
