@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cairn.session import fresh_dir
 from cairn.sources import storage
 
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 class Staging:
     """Writes a job's intermediate tables, so that they are computed once and survive the
@@ -24,12 +24,8 @@ class Staging:
         """Write a table and return it as read back."""
         self.tables += 1
         path = f"{self.root}/table-{self.tables:03d}"
-        before = self.spark.conf.get(FREE_SHUFFLES, "false")
-        self.spark.conf.set(FREE_SHUFFLES, str(self.free_shuffles or before == "true").lower())
-        try:
+        with storage.freed_shuffles(self.spark) if self.free_shuffles else nullcontext():
             frame.write.parquet(path)
-        finally:
-            self.spark.conf.set(FREE_SHUFFLES, before)
         self.saved.append((self.spark.read.schema(frame.schema).parquet(path), path))
         return self.saved[-1][0]
 

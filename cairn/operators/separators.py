@@ -137,7 +137,7 @@ class SeparatorTree:
     def _written(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
         path = f"{self.folder}/{name}"
         if not storage.is_complete(self.spark, path):
-            make().write.mode("overwrite").parquet(path)
+            storage.write(make(), path)
         return self.spark.read.parquet(path)
 
     def _owners(self, vertices: DataFrame, arcs: DataFrame) -> DataFrame:
@@ -193,8 +193,11 @@ class SeparatorTree:
             .selectExpr("node", "low AS first", "high AS second").distinct().join(levels, "node")
         path = f"{folder}/legs"
         if not storage.is_complete(self.spark, path):
-            grouped.groupBy("low", "high").cogroup(nodes.groupBy("first", "second")).applyInPandas(
-                _legs, LEG + ", tied boolean").write.mode("overwrite").parquet(path)
+            # Pairs of regions differ in size, so they are dealt to more tasks than there are cores.
+            n = 4 * int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            storage.write(grouped.repartition(n, "low", "high").groupBy("low", "high").cogroup(
+                nodes.repartition(n, "first", "second").groupBy("first", "second")).applyInPandas(
+                _legs, LEG + ", tied boolean"), path)
         legs = self.spark.read.parquet(path)
         measured = self._by_node(legs.drop("tied"), _measured, "request_id long, cost double, length double, "
                                  "hops long, ties double")
@@ -225,7 +228,7 @@ class SeparatorTree:
             path = f"{folder}/level={level}"
             if not storage.is_complete(self.spark, path):
                 here = F.length(F.bin("node")) - 1 == level
-                self._by_node(rest.where(here), _unfolded, LEG, level).write.mode("overwrite").parquet(path)
+                storage.write(self._by_node(rest.where(here), _unfolded, LEG, level), path)
             rest = rest.unionByName(self.spark.read.parquet(path).where("edge is null"))
         return written_steps(self.spark, folder)
 

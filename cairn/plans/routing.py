@@ -103,7 +103,7 @@ def route_trips(spark: SparkSession, trips: DataFrame, network: NetworkBuild, wo
         return not storage.is_complete(spark, os.path.join(folder, name))
 
     def save(name: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(os.path.join(folder, name))
+        storage.write(rows, os.path.join(folder, name))
 
     if missing("ends"):
         save("ends", snap_trip_ends(trips, network.table(spark, "vertices")))
