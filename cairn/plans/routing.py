@@ -220,10 +220,10 @@ def edge_usage(steps: DataFrame, edges: DataFrame) -> DataFrame:
 
     A best route takes an edge once at most, so its steps are counted as they are."""
     ends = edges.select(F.col("edge_id").alias("edge"), "source_vertex_id")
-    used = steps.where(F.col("edge") >= 0).join(ends, "edge")
+    used = steps.where(F.col("edge") >= 0).groupBy("edge", "node").agg(F.count("request_id").alias("n")).join(ends, "edge")
     return used.groupBy(F.col("edge").alias("edge_id")).agg(
-        F.count("request_id").alias("trips"),
-        F.count_if(F.col("node") == F.col("source_vertex_id")).alias("forward_trips"),
+        F.sum("n").alias("trips"),
+        F.sum(F.when(F.col("node") == F.col("source_vertex_id"), F.col("n")).otherwise(0)).alias("forward_trips"),
     )
 
 
