@@ -185,16 +185,20 @@ def routed_times(spark: SparkSession, r: TripRoutes) -> DataFrame:
 
 
 def route_geojson(ends: DataFrame, steps: DataFrame, edges: DataFrame, decimals: int = 9) -> DataFrame:
-    """GeoJSON MultiLineString of each request's route (edges in stored point order), or NULL."""
+    """GeoJSON MultiLineString of each request's route (edges in stored point order), or NULL.
+
+    Each edge is turned into text once. Rows go to their requests in the order of the edges, so that
+    equal lines lie together and the shuffle can compress them."""
     lines = edges.select(
         F.col("edge_id").alias("edge"),
-        F.transform("points", lambda p: F.array(F.round(p["x"], decimals), F.round(p["y"], decimals)))
+        F.to_json(F.transform("points", lambda p: F.array(F.round(p["x"], decimals), F.round(p["y"], decimals))))
         .alias("line"))
     per_request = (
-        steps.where(F.col("edge") >= 0).join(lines, "edge")
+        steps.where(F.col("edge") >= 0).select("request_id", "edge").join(lines, "edge")
+        .select("request_id", "line").repartition("request_id")
         .groupBy("request_id")
-        .agg(F.to_json(F.struct(F.lit("MultiLineString").alias("type"),
-                                F.collect_list("line").alias("coordinates"))).alias("route"))
+        .agg(F.concat(F.lit('{"type":"MultiLineString","coordinates":['), F.array_join(F.collect_list("line"), ","),
+                      F.lit("]}")).alias("route"))
     )
     return ends.select("request_id").join(per_request, "request_id", "left")
 
