@@ -20,6 +20,7 @@ from cairn.functions import geometry as geo
 from cairn.operators.components import components_by_place
 from cairn.operators.graph import arcs_from_edges, nearest_sources, search, search_to_targets, walk_pointers
 from cairn.operators.hub_labels import best_parallel
+from cairn.operators.relational import assign_dense_ids
 from cairn.operators.separators import SeparatorTree, written_steps
 from cairn.operators.spatial import Extent, snap_to_nearest
 from cairn.plans.network import DEFAULT_EXTENT, NetworkBuild, network_for
@@ -205,18 +206,22 @@ def route_geojson(ends: DataFrame, steps: DataFrame, edges: DataFrame, decimals:
 
 def directions(steps: DataFrame, edges: DataFrame) -> DataFrame:
     """Consecutive arcs on the same street (NULL names equal) merged into numbered steps."""
-    info = edges.select(F.col("edge_id").alias("edge"), "primary_name", "length")
-    arcs = steps.where(F.col("edge") >= 0).join(info, "edge")
+    names = assign_dense_ids(edges.select("primary_name").distinct(), ["primary_name"], "street").persist()
+    info = edges.join(names, edges.primary_name.eqNullSafe(names.primary_name)) \
+        .select(F.col("edge_id").alias("edge"), F.col("street").cast("int").alias("street"), "length")
+    # Numbers travel to the requests instead of names, and the shuffle by edge goes before that by request.
+    arcs = storage.write(steps.where(F.col("edge") >= 0).select("request_id", "seq", "edge", "cost").join(info, "edge")
+                         .drop("edge"), f"{fresh_dir(edges.sparkSession, 'directions')}/arcs")
     w = Window.partitionBy("request_id").orderBy("seq")
-    new_step = (F.col("seq") == 1) | ~F.col("primary_name").eqNullSafe(F.lag("primary_name").over(w))
+    new_step = (F.col("seq") == 1) | (F.col("street") != F.lag("street").over(w))
     numbered = arcs.withColumn("_new", new_step.cast("int")).withColumn(
         "step", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
     return numbered.groupBy("request_id", "step").agg(
-        F.first("primary_name").alias("street"),
+        F.first("street").alias("street"),
         F.sum("length").alias("metres"),
         F.sum("cost").alias("seconds"),
         F.count(F.lit(1)).cast("int").alias("edges"),
-    )
+    ).join(names, "street").select("request_id", "step", F.col("primary_name").alias("street"), "metres", "seconds", "edges")
 
 
 def edge_usage(steps: DataFrame, edges: DataFrame) -> DataFrame:
