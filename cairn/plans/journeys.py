@@ -7,12 +7,12 @@ before they begin are left out; long ones stay.
 from __future__ import annotations
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.plans.routing import routes_for
-from cairn.sources import catalog
+from cairn.session import fresh_dir
+from cairn.sources import catalog, storage
 from cairn.sources.tables import read_table
 
 # A class counts as if this many more journeys had kept to the common factor.
@@ -39,7 +39,7 @@ def edge_speed_profile(journeys: DataFrame, steps: DataFrame) -> DataFrame:
     entered = since_midnight + F.col("agg_cost") * ratio
     passed = steps.where("edge >= 0").join(journeys, "request_id").select(
         F.col("edge").alias("edge_id"), F.pmod(F.floor(entered / 3600), F.lit(24)).cast("int").alias("hour"),
-        (F.col("cost") * ratio).alias("seconds"))
+        (F.col("cost") * ratio).alias("seconds")), f"{fresh_dir(steps.sparkSession, 'speed-profile')}/passed")
     return passed.groupBy("edge_id", "hour").agg(
         F.count("*").alias("journeys"), F.percentile("seconds", F.array(*map(F.lit, (0.1, 0.5, 0.9)))).alias("q")
     ).select("edge_id", "hour", "journeys", *[F.col("q")[i].alias(f"p{p}_seconds") for i, p in enumerate((10, 50, 90))])
@@ -58,7 +58,8 @@ def class_factors(journeys: DataFrame, steps: DataFrame, edges: DataFrame, round
     by_class = steps.where("edge >= 0").join(
         edges.select(F.col("edge_id").alias("edge"), "class"), "edge").groupBy("request_id").agg(
         F.array(*[F.sum(F.when(F.col("class") == c, F.col("cost")).otherwise(0.0)) for c in classes]).alias("x"))
-    rows = journeys.join(by_class, "request_id").select("x", "observed", "total").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = storage.write(journeys.join(by_class, "request_id").select("x", "observed", "total"),
+                         f"{fresh_dir(spark, 'class-factors')}/journeys")
     size = range(len(classes))
     n, common = rows.agg(F.count("*"), F.percentile(F.col("observed") / F.col("total"), 0.5)).first()
     best, least, factors = np.ones(len(classes)), np.inf, np.ones(len(classes))
@@ -80,7 +81,6 @@ def class_factors(journeys: DataFrame, steps: DataFrame, edges: DataFrame, round
         prior = PRIOR_JOURNEYS / n * np.trace(products) / len(classes)
         factors = np.maximum(LEAST_FACTOR, np.linalg.solve(
             products + prior * np.eye(len(classes)), np.array(sums[1 + len(pairs):]) + prior * common))
-    rows.unpersist()
     return spark.createDataFrame([(c, float(f)) for c, f in zip(classes, best)], "class string, factor double")
 
 
