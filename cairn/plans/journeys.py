@@ -37,7 +37,8 @@ def edge_speed_profile(journeys: DataFrame, steps: DataFrame) -> DataFrame:
     ratio = F.col("observed") / F.col("total")
     since_midnight = F.pmod(F.unix_micros("departed_at"), F.lit(86_400_000_000)) / 1e6
     entered = since_midnight + F.col("agg_cost") * ratio
-    passed = steps.where("edge >= 0").join(journeys, "request_id").select(
+    passed = storage.write(steps.where("edge >= 0").select("request_id", "edge", "cost", "agg_cost").join(
+        journeys, "request_id").select(
         F.col("edge").alias("edge_id"), F.pmod(F.floor(entered / 3600), F.lit(24)).cast("int").alias("hour"),
         (F.col("cost") * ratio).alias("seconds")), f"{fresh_dir(steps.sparkSession, 'speed-profile')}/passed")
     return passed.groupBy("edge_id", "hour").agg(
