@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from cairn.functions import roads
 from cairn.operators.relational import latest_by_key
+from cairn.session import fresh_dir
+from cairn.sources import storage
 from cairn.sources.tables import Warehouse, read_table
 
 SEED = 42
@@ -109,7 +111,9 @@ def delivery_rows(wh: Warehouse) -> DataFrame:
 
 def late_delivery(wh: Warehouse) -> Fitted:
     """Probability that a line not yet received arrives after its commit date."""
-    rows = delivery_rows(wh)
+    # Training passes over the rows many times, so they are brought together once.
+    spark = wh.lineitem.sparkSession
+    rows = storage.write(delivery_rows(wh), f"{fresh_dir(spark, 'late-delivery')}/rows")
     labelled = rows.where(F.col("label").isNotNull())
     train, test = labelled.randomSplit([0.8, 0.2], seed=SEED)
     categorical = ["shipmode", "shipinstruct", "priority"]
