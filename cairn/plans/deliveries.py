@@ -42,8 +42,8 @@ class DeliveredTables:
 
     def _write(self, orders: DataFrame, lines: DataFrame, delivered: DataFrame) -> None:
         batch = f"{self.root}/batch-{len(storage.names_in(self.spark, self.root)):06d}"
-        orders.write.parquet(f"{batch}/orders")
-        lines.write.parquet(f"{batch}/lines")
+        storage.write(orders, f"{batch}/orders")
+        storage.write(lines, f"{batch}/lines")
         written = [self.spark.read.parquet(f"{batch}/{name}").groupBy("delivery").count() for name in ("orders", "lines")]
         counts = written[0].withColumnRenamed("count", "orders") \
             .join(written[1].withColumnRenamed("count", "lines"), "delivery", "full") \
@@ -64,9 +64,10 @@ class DeliveredTables:
         self._write(self._new(orders, "orders", ORDER_KEY), self._new(lines, "lines", LINE_KEY), lines)
 
     def _new(self, rows: DataFrame, table: str, key: list[str]) -> DataFrame:
-        earliest = rows.groupBy(*key).agg(F.min("delivery").alias("delivery"))
-        held = self.table(table).select(*key)
-        return rows.join(earliest.join(held, key, "left_anti"), [*key, "delivery"], "left_semi").dropDuplicates(key)
+        # All of it happens where the shuffle by key brings the rows.
+        others = [c for c in rows.columns if c not in key]
+        return rows.dropna(subset=key).join(self.table(table).select(*key), key, "left_anti").groupBy(*key).agg(
+            F.min_by(F.struct(*others), "delivery").alias("first")).select(*key, "first.*").select(*rows.columns)
 
 
 def delivery_totals(tables: DeliveredTables) -> DataFrame:
