@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from cairn.functions import geometry as geo
 from cairn.operators.components import components_by_place
-from cairn.operators.graph import arcs_from_edges, nearest_sources, search, search_to_targets, walk_pointers
+from cairn.operators.graph import arcs_from_edges, nearest_sources, search_to_targets, walk_pointers
 from cairn.operators.hub_labels import best_parallel
+from cairn.operators.reach import within_reach
 from cairn.operators.relational import assign_dense_ids
 from cairn.operators.separators import SeparatorTree, written_steps
 from cairn.operators.spatial import Extent, snap_to_nearest
@@ -258,16 +259,15 @@ def isochrones(places: DataFrame, network: NetworkBuild, category: str = "hospit
                budget_s: float = 300.0, extent: Extent = DEFAULT_EXTENT) -> DataFrame:
     """Vertices reachable within ``budget_s`` seconds from each place of a category.
 
-    One budget-pruned search runs per distinct snapped vertex; places sharing a
-    vertex share its search.
+    Each distinct snapped vertex is searched from once; places sharing a vertex share its search.
     """
     spark = places.sparkSession
-    origins = snap_to_nearest(places_of_category(places, category, extent),
-                              network.table(spark, "vertices"), "place_id").where(
-        F.col("vertex_id").isNotNull())
-    reach = search(arcs_from_edges(network.table(spark, "edges")),
-                   origins.select(F.col("vertex_id").alias("origin")),
-                   budget=budget_s, keep_paths=False)
+    vertices = network.table(spark, "vertices")
+    origins = storage.write(
+        snap_to_nearest(places_of_category(places, category, extent), vertices, "place_id")
+        .where(F.col("vertex_id").isNotNull()), f"{fresh_dir(spark, 'isochrones')}/origins")
+    reach = within_reach(vertices, arcs_from_edges(network.table(spark, "edges")),
+                         origins.select(F.col("vertex_id").alias("origin")), budget_s)
     return origins.join(reach, origins.vertex_id == reach.origin).select(
         "place_id", F.col("vertex").alias("vertex_id"), F.col("cost").alias("seconds"))
 
