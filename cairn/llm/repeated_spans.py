@@ -194,22 +194,25 @@ def remove_repeated_spans(spark: SparkSession, documents: DataFrame, size: int =
     kind = texts.schema["doc_id"].dataType.simpleString()
     seeds = staging.save(known.mapInArrow(_seeds(size), f"seed long, doc_id {kind}, place int"))
     order = ["seed", "doc_id", "place"]
-    places = seeds.repartitionByRange(*order).sortWithinPartitions(*order) \
-        .mapInArrow(_shared, f"doc_id {kind}, place int") \
-        .groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    touched = staging.save(known.join(places, "doc_id"))
+    # Each shuffle of texts or runs has a table of its own, so that no two of them are on disk together.
+    places = staging.save(
+        seeds.repartitionByRange(*order).sortWithinPartitions(*order)
+        .mapInArrow(_shared, f"doc_id {kind}, place int")
+        .groupBy("doc_id").agg(F.collect_set("place").alias("places")))
     staging.drop(seeds)
-    edges = staging.save(touched.mapInArrow(_edges(size), f"edge long, doc_id {kind}, place int"))
+    edges = staging.save(
+        known.join(places, "doc_id").mapInArrow(_edges(size), f"edge long, doc_id {kind}, place int"))
+    staging.drop(places)
 
     paths = staging.save(shared_paths(edges, size))
     at_source = paths.groupBy(F.col("source_id").alias("doc_id")) \
         .agg(F.collect_list(F.struct("edge", "place", "n_words")).alias("paths"))
-    digests = touched.select("doc_id", "text").join(at_source, "doc_id") \
-        .mapInArrow(_digests, "edge long, digest binary").distinct()
+    digests = staging.save(known.join(at_source, "doc_id").mapInArrow(_digests, "edge long, digest binary").distinct())
     spans = staging.save(
         edges.join(paths.select("edge", "source_id", "n_words").join(digests, "edge"), "edge")
         .where("doc_id > source_id").groupBy("doc_id")
         .agg(F.collect_set(F.struct("place", "n_words", "digest")).alias("spans")))
+    staging.drop(edges)
     return texts.join(spans, "doc_id", "left").mapInArrow(
         _cut, f"doc_id {kind}, n_words long, n_removed long, text string")
 
