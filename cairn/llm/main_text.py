@@ -20,6 +20,7 @@ from cairn.llm.html_blocks import Block, page_blocks
 PATH_SIZE, WORD_SIZE, HIDDEN = 96, 32, 24
 SIZE = PATH_SIZE + WORD_SIZE + 6
 BLOCKS_AT_ONCE = 1 << 14
+SAMPLED_WORDS = 20
 
 
 @lru_cache(1 << 16)
@@ -27,16 +28,20 @@ def _bucket(word: str, size: int) -> int:
     return zlib.crc32(word.encode()) % size
 
 
-def block_vectors(blocks: list[Block]) -> np.ndarray:
-    """One row per block: hashed path names, hashed words, and its length, links and place."""
+def block_vectors(blocks: list[Block], sampled_words: int | None = None) -> np.ndarray:
+    """One row per block: hashed path names, hashed words, and its length, links and place.
+
+    All words of a block count alike. For training, ``sampled_words`` of a generated block's random
+    words stand for it, so that the labeller learns how much the words of one kind of text vary."""
     out = np.zeros((len(blocks), SIZE), np.float32)
     for k, (path, text, linked) in enumerate(blocks):
         for depth, name in enumerate(reversed(path)):
             if name:
                 out[k, _bucket(name, PATH_SIZE)] += 1 / (1 + depth / 4)
-        words = text[:4000].lower().split()
-        for word in words[:20]:
-            out[k, PATH_SIZE + _bucket(word, WORD_SIZE)] += 1 / min(20, len(words))
+        words = text.lower().split()
+        counted = words[:sampled_words]
+        for word in counted:
+            out[k, PATH_SIZE + _bucket(word, WORD_SIZE)] += 1 / len(counted)
         out[k, -6:] = (min(1.5, np.log1p(len(text)) / 6), linked, len(path) / 10, min(k, 10) / 10,
                        text[-1] in ".!?:", text.count(",") / (1 + len(words)))
     return out
@@ -202,7 +207,7 @@ def train_labeller(pages: int = 1500, seed: int = 1) -> BlockLabeller:
     while len(examples) < pages:
         html, labels = generated_page(rng)
         if labels:
-            examples.append((block_vectors(page_blocks(html)), np.array(labels, np.float32)))
+            examples.append((block_vectors(page_blocks(html), SAMPLED_WORDS), np.array(labels, np.float32)))
     return BlockLabeller().fit(examples)
 
 
