@@ -35,7 +35,7 @@ CANDIDATES_AT_ONCE = 1 << 21
 
 PART = "node long, src long, dst long, edge long, cost double, length double, mark double, child long, " \
        "ids array<long>, ways binary"
-NODE = "node long, own int, ids array<long>, up binary, down binary, ways binary"
+NODE = "node long, own int, ids array<long>, up binary, down binary, ways binary, own_ways binary"
 LEG = "request_id long, seq int, agg_cost double, node long, src long, dst long, edge long, cost double"
 
 
@@ -113,7 +113,8 @@ def _node(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
     pair = [COST, MARK]
     return pd.DataFrame({"node": [key[0]], "own": [own], "ids": [ids], "up": [ways[:own][..., pair].tobytes()],
                          "down": [ways[:, :own][..., pair].swapaxes(0, 1).tobytes()],
-                         "ways": [ways[own:, own:].tobytes()]})
+                         "ways": [ways[own:, own:].tobytes()],
+                         "own_ways": [ways[:own].tobytes() + ways[own:, :own].tobytes()]})
 
 
 class SeparatorTree:
@@ -132,7 +133,7 @@ class SeparatorTree:
         self.vertices = self._written("vertices", lambda: self._owners(vertices, arcs))
         self.parts = self._written("parts", lambda: self._parts(arcs))
         for level in range(self.depth, -1, -1):
-            self._written(f"level={level}", lambda: self._inputs(level).groupBy("node").applyInPandas(_node, NODE))
+            self._written(f"nodes={level}", lambda: self._inputs(level).groupBy("node").applyInPandas(_node, NODE))
 
     def _written(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
         path = f"{self.folder}/{name}"
@@ -167,7 +168,7 @@ class SeparatorTree:
         empty = self.spark.createDataFrame([], PART)
         rows = empty.unionByName(own, allowMissingColumns=True)
         if level < self.depth:
-            below = self.spark.read.parquet(f"{self.folder}/level={level + 1}")
+            below = self.spark.read.parquet(f"{self.folder}/nodes={level + 1}")
             rows = rows.unionByName(below.select(
                 F.shiftright("node", 1).alias("node"), F.col("node").alias("child"),
                 F.expr("slice(ids, own + 1, size(ids))").alias("ids"), "ways"), allowMissingColumns=True)
@@ -182,7 +183,8 @@ class SeparatorTree:
         region = self.vertices.select("vertex_id", F.shiftright("leaf", up).alias("region"))
         grouped = requests.join(region.toDF("origin", "a"), "origin").join(region.toDF("target", "b"), "target") \
             .select("request_id", "origin", "target", F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
-        levels = self.spark.read.parquet(*[f"{self.folder}/level={k}" for k in range(self.depth + 1)]).drop("ways")
+        tree = self.spark.read.parquet(*[f"{self.folder}/nodes={k}" for k in range(self.depth + 1)])
+        levels = tree.drop("ways", "own_ways")
         over = F.lit(self.region_depth + 1) - F.length(F.bin("node"))
         reach = F.when(over <= 0, F.array(F.expr(f"shiftright(node, length(bin(node)) - {self.region_depth + 1})"))) \
             .otherwise(F.expr(f"sequence(shiftleft(node, {self.region_depth + 1} - length(bin(node))), "
@@ -199,7 +201,7 @@ class SeparatorTree:
                 nodes.repartition(n, "first", "second").groupBy("first", "second")).applyInPandas(
                 _legs, LEG + ", tied boolean"), path)
         legs = self.spark.read.parquet(path)
-        measured = self._by_node(legs.drop("tied"), _measured, "request_id long, cost double, length double, "
+        measured = self._by_node(legs.drop("tied"), tree.select("node", "own", "ids", "own_ways"), _measured, "request_id long, cost double, length double, "
                                  "hops long, ties double")
         totals = measured.groupBy("request_id").agg(
             F.sum("cost").alias("cost"), F.sum("length").alias("length"), F.sum("hops").cast("int").alias("hops"),
@@ -209,15 +211,11 @@ class SeparatorTree:
             "request_id", "origin", "target", "cost", "length", "hops", (F.col("unsure") | F.col("rival")).alias("tied")
         ), legs.drop("tied")
 
-    def _by_node(self, legs: DataFrame, work: Callable, schema: str, level: int | None = None) -> DataFrame:
+    def _by_node(self, legs: DataFrame, nodes: DataFrame, work: Callable, schema: str) -> DataFrame:
         """Give each node its legs. Nodes near the top have many, so these go to several tasks each."""
-        parts = None
-        for k in range(self.depth + 1) if level is None else [level]:
-            one = self._inputs(k).withColumnRenamed("node", "at").withColumn(
-                "part", F.explode(F.array(*map(F.lit, range(max(1, 32 >> k))))))
-            parts = one if parts is None else parts.unionByName(one)
         shares = F.greatest(F.lit(1), F.expr("shiftright(32, length(bin(node)) - 1)"))
         dealt = legs.withColumn("share", F.pmod(F.xxhash64("request_id"), shares).cast("int"))
+        parts = nodes.withColumn("part", F.explode(F.sequence(F.lit(0), shares - 1))).withColumnRenamed("node", "at")
         return dealt.groupBy("node", "share").cogroup(parts.groupBy("at", "part")).applyInPandas(work, schema)
 
     def steps(self, legs: DataFrame, folder: str | None = None) -> DataFrame:
@@ -228,7 +226,7 @@ class SeparatorTree:
             path = f"{folder}/level={level}"
             if not storage.is_complete(self.spark, path):
                 here = F.length(F.bin("node")) - 1 == level
-                storage.write(self._by_node(rest.where(here), _unfolded, LEG, level), path)
+                storage.write(self._by_node(rest.where(here), self._inputs(level), _unfolded, LEG), path)
             rest = rest.unionByName(self.spark.read.parquet(path).where("edge is null"))
         return written_steps(self.spark, folder)
 
@@ -261,6 +259,17 @@ def _closest(near: np.ndarray, far: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return best, between, tied
 
 
+def _shared(number: np.ndarray, depth: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Places in ``number`` of the nodes that lie above (or at) both ends of some request; ``a`` and ``b`` are the
+    places of the ends' own nodes."""
+    both = []
+    for level in range(depth.max() + 1):
+        deep = (depth[a] >= level) & (depth[b] >= level)
+        over, too = (number[e[deep]] >> (depth[e[deep]] - level) for e in (a, b))
+        both.append(over[over == too])
+    return np.nonzero(np.isin(number, np.concatenate(both)))[0]
+
+
 def _legs(key: tuple, requests: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
     """The best route of each request between two regions, as ways from node to node.
 
@@ -269,40 +278,58 @@ def _legs(key: tuple, requests: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFra
     number, own = nodes["node"].to_numpy(), nodes["own"].to_numpy()
     start = np.concatenate([[0], np.cumsum(own)])
     ids = np.concatenate([np.asarray(i)[:k] for i, k in zip(nodes["ids"], own)]).astype(np.int64)
-    home = np.repeat(number, own)
+    owner = np.repeat(np.arange(len(number)), own)
     depth = np.frompyfunc(lambda k: int(k).bit_length() - 1, 1, 1)(number).astype(int)
     order = np.argsort(ids)
-    tables = []
-    for members, k, up, down in zip(nodes["ids"], own, nodes["up"], nodes["down"]):
-        outer = np.asarray(members)[k:]
-        found = np.minimum(np.searchsorted(ids, outer, sorter=order), len(ids) - 1)
-        tables.append((order[found], *(np.frombuffer(x).reshape(k, -1, 2) for x in (up, down))))
+    outer = []
+    for members, k in zip(nodes["ids"], own):
+        found = np.minimum(np.searchsorted(ids, np.asarray(members)[k:], sorter=order), len(ids) - 1)
+        outer.append(order[found])
     ends = [_positions(ids, requests[c]) for c in ("origin", "target")]
+    shared = _shared(number, depth, *(owner[e] for e in ends))
+    # Labels are made only for the origins (or targets), the hubs and what lies between them.
+    passed = []
+    for end in ends:
+        some = np.isin(owner, shared)
+        some[end] = True
+        for c in range(len(number) - 1, -1, -1):
+            if some[start[c]:start[c + 1]].any():
+                some[outer[c]] = True
+        passed.append(some)
+    needed = passed[0] | passed[1]
+    place = np.cumsum(needed) - 1
+    tables = []
+    for c, (k, up, down) in enumerate(zip(own, nodes["up"], nodes["down"])):
+        rows = needed[start[c]:start[c + 1]]
+        tables.append((place[outer[c]], *(np.frombuffer(x).reshape(k, -1, 2)[rows] for x in (up, down)))
+                      if rows.any() else None)
+    ends = [place[e] for e in ends]
+    ids, owner, passed = ids[needed], owner[needed], [some[needed] for some in passed]
+    home, start = number[owner], np.searchsorted(owner, np.arange(len(number) + 1))
     best = np.full(len(requests), np.inf)
     mark, tied = np.zeros(len(requests)), np.zeros(len(requests), bool)
     top, hub, ways = np.full(len(requests), -1), np.zeros(len(requests), np.int64), {}
-    for b in range(len(number)):
-        below = [c for c in range(b, len(number)) if depth[c] >= depth[b] and number[c] >> (depth[c] - depth[b]) == number[b]]
-        inside = np.zeros(len(ids), bool)
-        for c in below:
-            inside[start[c]:start[c + 1]] = True
+    for b in shared:
+        under = (depth >= depth[b]) & (number >> np.maximum(depth - depth[b], 0) == number[b])
+        below, inside = [c for c in np.nonzero(under)[0] if tables[c]], under[owner]
         mine = np.nonzero(inside[ends[0]] & inside[ends[1]])[0]
-        if not own[b] or not len(mine):
+        if not own[b]:
             continue
         sides = []
         for side in (1, 2):
             labels = np.full((len(ids), own[b], 2), np.inf)
             nexts, doubt = np.full((len(ids), own[b]), -1, np.int64), np.zeros((len(ids), own[b]), bool)
             for c in below:
-                rows, table = slice(start[c], start[c + 1]), tables[c][side]
+                some = np.nonzero(passed[side - 1][start[c]:start[c + 1]])[0]
+                rows, table = start[c] + some, tables[c][side][some]
                 if c == b:
                     labels[rows] = table[:, :own[b]]
                     continue
-                outer = tables[c][0]
-                use = inside[outer]
-                if own[c] and use.any():
-                    labels[rows], at, new = _closest(table[:, own[c]:][:, use], labels[outer[use]])
-                    nexts[rows] = outer[use][at]
+                around = tables[c][0]
+                use = inside[around]
+                if len(rows) and use.any():
+                    labels[rows], at, new = _closest(table[:, own[c]:][:, use], labels[around[use]])
+                    nexts[rows] = around[use][at]
                     doubt[rows] = new | doubt[nexts[rows], np.arange(own[b])]
             sides.append((labels, nexts, doubt))
         (out, _, unsure), (back, _, unsure_too) = sides
@@ -357,13 +384,16 @@ def _legs(key: tuple, requests: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFra
         ["request_id", "seq", "agg_cost", "node", "src", "dst", "edge", "cost", "tied"]]
 
 
-def _measured(key: tuple, legs: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
+def _measured(key: tuple, legs: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
+    """Values of the legs, looked up in the ways that begin or end at the node's own vertices."""
     if not len(legs):
         return pd.DataFrame(columns=["request_id", "cost", "length", "hops", "ties"])
-    ids, _, ways, *_ = _ways(parts)
-    own = ways[_positions(ids, legs["src"]), _positions(ids, legs["dst"])]
-    return pd.DataFrame({"request_id": legs["request_id"], "cost": own[:, COST], "length": own[:, LENGTH],
-                         "hops": np.floor(own[:, MARK] + 1e-9).astype(np.int64), "ties": own[:, TIES]})
+    own, ids = int(nodes["own"][0]), np.asarray(nodes["ids"][0])
+    i, j = _positions(ids, legs["src"]), _positions(ids, legs["dst"])
+    at = np.where(i < own, i * len(ids) + j, own * len(ids) + (i - own) * own + j)
+    ways = np.frombuffer(nodes["own_ways"][0]).reshape(-1, 4)[at]
+    return pd.DataFrame({"request_id": legs["request_id"], "cost": ways[:, COST], "length": ways[:, LENGTH],
+                         "hops": np.floor(ways[:, MARK] + 1e-9).astype(np.int64), "ties": ways[:, TIES]})
 
 
 def _unfolded(key: tuple, legs: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
